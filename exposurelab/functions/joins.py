@@ -1,0 +1,25 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a dimension-like side may have to be broadcast to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when `df` has at most `max_rows` rows (reads at most max_rows + 1 of them)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark `df` for broadcast when its row count is proven small; otherwise return it unchanged.
+
+    Beyond the bound the planner falls back to a shuffle join, where adaptive execution splits
+    partitions skewed by a hot key.
+    """
+    if has_at_most(df, max_rows):
+        return F.broadcast(df)
+    return df
