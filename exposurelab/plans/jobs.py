@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposurelab.config import DEFAULT, StudyConfig
-from exposurelab.operators import catalog, exposure, histograms
+from exposurelab.operators import attributes, catalog, exposure, guardrails, histograms, identity, reports
 from exposurelab.plans.study import Study
+from exposurelab.sources import buckets, ingest, reconcile, snapshot
+from exposurelab.sources.csv_io import export_csv, export_folder, read_headed_csv, write_headed_csv
+from exposurelab.sources.tables import Tables
 
 
 def _study(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> Study:
@@ -25,9 +28,9 @@ def eligible_item_history(spark: SparkSession, base_dir: str, cfg: StudyConfig |
     return _study(spark, base_dir, cfg).eligible_item_history
 
 
-def eligible_items(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None) -> DataFrame:
-    """One row per eligible item public id with its publication instant."""
-    return _study(spark, base_dir, cfg).eligible_items
+def eligible_items(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, export_dir: str | None = None) -> DataFrame:
+    """One row per eligible item public id with its publication instant, exported as a headed CSV."""
+    return export_csv(_study(spark, base_dir, cfg).eligible_items, "eligible_items", export_dir)
 
 
 def item_contributors(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None) -> DataFrame:
@@ -61,28 +64,38 @@ def observation_windows(spark: SparkSession, base_dir: str, cfg: StudyConfig | N
     return histograms.observation_windows(s.eligible_items, s.cfg)
 
 
-def identity_map(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None) -> DataFrame:
-    """Distinct (kind, account, visitor id) pairs seen together during the experiment."""
-    return _study(spark, base_dir, cfg).identity_map
+def identity_map(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, export_dir: str | None = None) -> DataFrame:
+    """Distinct (kind, account, visitor id) pairs seen together during the experiment.
+
+    Exported as one headed CSV per kind (folders kind=view and kind=download).
+    """
+    df = _study(spark, base_dir, cfg).identity_map
+    path = export_folder(spark, "identity_map", export_dir)
+    (
+        df.write.mode("errorifexists").partitionBy("kind").option("header", True).option("nullValue", "NA").csv(path)
+    )
+    back = read_headed_csv(spark, path, "user_id STRING, visitor_id STRING, kind STRING")
+    return back.select("kind", "user_id", "visitor_id")
 
 
-def _histogram(spark, base_dir, cfg, population, unit):
-    return _study(spark, base_dir, cfg).histogram(population, unit)
+def _histogram(spark, base_dir, cfg, population, unit, export_dir=None, name=None):
+    df = _study(spark, base_dir, cfg).histogram(population, unit)
+    return export_csv(df, name, export_dir) if name else df
 
 
-def visitor_activity_per_hour(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None) -> DataFrame:
+def visitor_activity_per_hour(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, export_dir: str | None = None) -> DataFrame:
     """Event counts per item, visitor id, arm, kind and clock hour inside the item's window."""
-    return _histogram(spark, base_dir, cfg, histograms.VISITOR, "hour")
+    return _histogram(spark, base_dir, cfg, histograms.VISITOR, "hour", export_dir, "visitor_activity_per_hour")
 
 
-def visitor_activity_per_minute(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None) -> DataFrame:
+def visitor_activity_per_minute(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, export_dir: str | None = None) -> DataFrame:
     """Event counts per item, visitor id, arm, kind and clock minute inside the item's window."""
-    return _histogram(spark, base_dir, cfg, histograms.VISITOR, "minute")
+    return _histogram(spark, base_dir, cfg, histograms.VISITOR, "minute", export_dir, "visitor_activity_per_minute")
 
 
-def visitor_activity_per_second(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None) -> DataFrame:
+def visitor_activity_per_second(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, export_dir: str | None = None) -> DataFrame:
     """Event counts per item, visitor id, arm, kind and clock second inside the item's window."""
-    return _histogram(spark, base_dir, cfg, histograms.VISITOR, "second")
+    return _histogram(spark, base_dir, cfg, histograms.VISITOR, "second", export_dir, "visitor_activity_per_second")
 
 
 def account_activity_per_hour(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None) -> DataFrame:
@@ -177,9 +190,13 @@ def items_changed_in_both_phases(spark: SparkSession, base_dir: str, cfg: StudyC
     return exposure.items_changed_in_both_phases(s.eligible_item_history, s.cfg)
 
 
-def exposure_table(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
-    """The flagship exposure table: exposures, item attributes and running download totals."""
-    return _study(spark, base_dir, cfg, denylist).exposures
+def exposure_table(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=(), export_dir: str | None = None) -> DataFrame:
+    """The flagship exposure table: exposures, item attributes and running download totals.
+
+    Written as a headed CSV (NULL as NA) and returned read back with its declared types, the
+    hand-off file analysts load.
+    """
+    return export_csv(_study(spark, base_dir, cfg, denylist).exposures, "exposure_table", export_dir)
 
 
 def prior_downloads_strict(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
@@ -198,3 +215,146 @@ def exposures_per_participant(spark: SparkSession, base_dir: str, cfg: StudyConf
 def model_frame(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
     """Single-viewer exposures with published flag and centred download total."""
     return _study(spark, base_dir, cfg, denylist).model_frame
+
+
+# Guardrails.
+
+def abandonment_shift(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None) -> DataFrame:
+    """Per provider, change in the unfinished share and count from before to during the experiment."""
+    s = _study(spark, base_dir, cfg)
+    counts = catalog.submission_counts_year(s.tables.preprint, s.tables.preprint_provider, s.cfg)
+    return guardrails.abandonment_shift(counts, s.cfg.year)
+
+
+def year_over_year_shift(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, export_dir: str | None = None) -> DataFrame:
+    """Per provider, during-minus-before submissions in the study year and a year earlier (CSV export)."""
+    s = _study(spark, base_dir, cfg)
+    counts = catalog.submission_counts(s.tables.preprint, s.tables.preprint_provider, s.cfg)
+    return export_csv(guardrails.year_over_year_shift(counts, s.cfg.year), "year_over_year_shift", export_dir)
+
+
+# Reports on the exposure table.
+
+def provider_arm_conversion(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+    """Exposures, downloads and conversion rate per provider and arm."""
+    return reports.provider_arm_conversion(_study(spark, base_dir, cfg, denylist).exposures)
+
+
+def conversion_by_days_since_publication(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+    """Exposures and downloads by arm and whole days from publication to first view."""
+    return reports.conversion_by_days_since_publication(_study(spark, base_dir, cfg, denylist).exposures)
+
+
+def time_to_download(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+    """Seconds from first view to first download for converted exposures."""
+    return reports.time_to_download(_study(spark, base_dir, cfg, denylist).exposures)
+
+
+def arm_balance(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+    """Participants per arm, shares and a chi-square statistic against an even split."""
+    return reports.arm_balance(_study(spark, base_dir, cfg, denylist).exposures)
+
+
+def approx_time_to_download_quantiles(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+    """Approximate median and 90th percentile of seconds to download, per arm."""
+    times = reports.time_to_download(_study(spark, base_dir, cfg, denylist).exposures)
+    return reports.approx_time_to_download_quantiles(times)
+
+
+def approx_unique_visitors_per_item(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct visitor ids per item and UTC day over the whole log."""
+    return reports.approx_unique_visitors(Tables(spark, base_dir).metric_events)
+
+
+def participant_item_sequences(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None) -> DataFrame:
+    """Items each participant viewed, in order of first view."""
+    return reports.participant_item_sequences(_study(spark, base_dir, cfg).first_touch())
+
+
+def enriched_events(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None) -> DataFrame:
+    """Each event with its item's internal id, provider and publication instant."""
+    t = Tables(spark, base_dir)
+    return reports.enriched_events(t.metric_events, t.preprint, t.guid_registry, t.preprint_provider, cfg or DEFAULT)
+
+
+def event_quality_report(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None) -> DataFrame:
+    """Daily counts of dirty event rows by reason."""
+    t = Tables(spark, base_dir)
+    return reports.event_quality_report(t.metric_events, t.guid_registry, cfg or DEFAULT)
+
+
+# Attribute history.
+
+def coi_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed log of declaration changes with the new value as a boolean."""
+    return attributes.coi_change_log(Tables(spark, base_dir).preprint_log)
+
+
+def item_attribute_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validity intervals of each item's declared value."""
+    return attributes.item_attribute_history(attributes.coi_change_log(Tables(spark, base_dir).preprint_log))
+
+
+def attribute_at_view(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+    """The declared value in force at each exposure's first view."""
+    s = _study(spark, base_dir, cfg, denylist)
+    t = s.tables
+    return attributes.attribute_at_view(
+        s.exposures, t.guid_registry, t.preprint, attributes.coi_change_log(t.preprint_log), s.cfg
+    )
+
+
+# Identity.
+
+def identity_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visitor ids and accounts grouped into people through any chain of shared events."""
+    return identity.identity_components(Tables(spark, base_dir).metric_events)
+
+
+# Archived replies.
+
+def flatten_bucket_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archived nested replies as one row per leaf bucket (unusable replies excluded)."""
+    return buckets.flatten_bucket_responses(Tables(spark, base_dir).bucket_responses)
+
+
+def quarantine_bucket_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archived replies that cannot be flattened, with the reason."""
+    return buckets.quarantine_bucket_errors(Tables(spark, base_dir).bucket_responses)
+
+
+def bucket_response_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archived time-bucket counts next to counts recomputed from the raw log."""
+    t = Tables(spark, base_dir)
+    return reconcile.bucket_response_reconciliation(t.bucket_responses, t.metric_events)
+
+
+# Loading.
+
+def ingest_metric_events(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Validate and deduplicate the raw log into the clean event table (day partitions).
+
+    Invalid rows go to a quarantine table beside it. Returns the clean table as written.
+    """
+    path = table_dir or export_folder(spark, "clean_events")
+    ingest.write_clean_table(Tables(spark, base_dir).metric_events, path, quarantine_path=path + "_quarantine")
+    return ingest.read_clean_table(spark, path)
+
+
+def incremental_event_ingest(spark: SparkSession, base_dir: str, table_dir: str | None = None, batch_rows: int = 200_000) -> DataFrame:
+    """Load the raw log in arrival-order batches, merging each on event_id, resumable by batch.
+
+    Committed batches are skipped on a rerun; replayed rows add nothing.
+    """
+    import os
+
+    path = table_dir or export_folder(spark, "clean_events_incremental")
+    for batch_id, batch in ingest.arrival_batches(spark, os.path.join(base_dir, "metric_events.parquet"), batch_rows):
+        ingest.merge_batch(spark, batch, path, batch_id=batch_id, quarantine_path=path + "_quarantine")
+    return ingest.read_clean_table(spark, path)
+
+
+def application_snapshot(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Copy the application tables into the lake and summarise the copy per table."""
+    _, summary = snapshot.take_snapshot(spark, base_dir, lake_dir or export_folder(spark, "lake"))
+    return summary

@@ -319,6 +319,131 @@ last AS (
 SELECT guid, statement_changed, log_date, date_published, {_BOOL.format(v='log_value')} AS coi_statement_state
 FROM (SELECT *, count(*) OVER (PARTITION BY guid) AS k FROM last) WHERE k > 1"""
 
+_EXPOSURE_CHAIN = (_ITEMS, _HISTORY, _EVENTS, _IDMAP, _FIRST_TOUCH, _CONTRIB, _PAIRS, _HORIZON, _EXPOSURES)
+
+_YEAR_COUNTS = _with(_ITEMS) + ",\ncounts AS (" + _COUNTS_YEAR.format(year=2020, s=_S, b=_B, x=_X) + "\nUNION ALL" + _COUNTS_YEAR.format(
+    year=2019, s=_S19, b=_B19, x=_X19
+) + "\n)"
+
+ABANDONMENT_SHIFT = _YEAR_COUNTS + """,
+per AS (
+  SELECT provider, timeframe,
+         sum(CASE WHEN pp_submit_finished = 'not_finished' THEN num_pps ELSE 0 END) AS u, sum(num_pps) AS t
+  FROM counts WHERE year = 2020 GROUP BY ALL
+)
+SELECT provider,
+       max(CASE WHEN timeframe = 'during_exp' THEN u / t END) - max(CASE WHEN timeframe = 'pre_exp' THEN u / t END) AS perc_diff,
+       CAST(max(CASE WHEN timeframe = 'during_exp' THEN u END) - max(CASE WHEN timeframe = 'pre_exp' THEN u END) AS BIGINT) AS raw_diff
+FROM per GROUP BY provider"""
+
+YEAR_OVER_YEAR_SHIFT = _YEAR_COUNTS + """,
+per AS (
+  SELECT year, provider,
+         CAST(sum(CASE WHEN timeframe = 'during_exp' THEN num_pps END) - sum(CASE WHEN timeframe = 'pre_exp' THEN num_pps END) AS BIGINT) AS d
+  FROM counts GROUP BY ALL
+)
+SELECT a.provider, a.d AS during_pre_diff_2020, b.d AS during_pre_diff_2019
+FROM (SELECT * FROM per WHERE year = 2020) a
+LEFT JOIN (SELECT * FROM per WHERE year = 2019) b ON a.provider IS NOT DISTINCT FROM b.provider"""
+
+PROVIDER_ARM_CONVERSION = _with(*_EXPOSURE_CHAIN) + """
+SELECT pp_provider, coi_shown, count(*) AS exposures, CAST(sum(download) AS BIGINT) AS downloads,
+       sum(download) / count(*) AS rate
+FROM exposures GROUP BY ALL"""
+
+CONVERSION_BY_DAYS_SINCE_PUBLICATION = _with(*_EXPOSURE_CHAIN) + """
+SELECT CAST(floor((epoch(earliest_view) - epoch(date_trunc('second', date_published))) / 86400) AS INTEGER) AS day,
+       coi_shown, count(*) AS exposures, CAST(sum(download) AS BIGINT) AS downloads
+FROM exposures GROUP BY ALL"""
+
+TIME_TO_DOWNLOAD = _with(*_EXPOSURE_CHAIN) + """
+SELECT guid, participant_id, coi_shown, CAST(epoch(earliest_download) - epoch(earliest_view) AS BIGINT) AS seconds
+FROM exposures WHERE download = 1"""
+
+ARM_BALANCE = _with(*_EXPOSURE_CHAIN) + """,
+per AS (SELECT coi_shown, count(DISTINCT participant_id) AS participants FROM exposures GROUP BY 1),
+tot AS (SELECT sum(participants) AS n FROM per)
+SELECT coi_shown, participants, participants / n AS share,
+       (SELECT sum((participants - n / 2.0) ^ 2 / (n / 2.0)) FROM per) AS chi_square
+FROM per, tot"""
+
+PARTICIPANT_ITEM_SEQUENCES = _with(_ITEMS, _EVENTS, _IDMAP, _FIRST_TOUCH) + """,
+per AS (SELECT participant_id, guid, min(earliest) AS f FROM first_touch WHERE kind = 'view' GROUP BY ALL)
+SELECT participant_id, list(guid ORDER BY f, guid) AS items, CAST(count(*) AS INTEGER) AS n_items
+FROM per GROUP BY participant_id"""
+
+ENRICHED_EVENTS = _with(_ITEMS, _EV) + """
+SELECT e.event_id, e.kind, e.guid, g.object_id AS preprint_id, pr._id AS pp_provider, p.date_published,
+       CAST(epoch(date_trunc('second', e.ts)) - epoch(date_trunc('second', p.date_published)) AS BIGINT)
+         AS seconds_since_publication
+FROM ev e
+LEFT JOIN guid_registry g ON g._id = e.guid AND g.content_type_id = 47
+LEFT JOIN items p ON p.id = g.object_id
+LEFT JOIN preprint_provider pr ON pr.id = p.provider_id"""
+
+EVENT_QUALITY_REPORT = _with(_EV) + """,
+d AS (SELECT *, CAST(ts AS DATE) AS day FROM ev),
+flags AS (
+  SELECT day, 'no_item' AS reason FROM d WHERE guid IS NULL
+  UNION ALL SELECT day, 'not_an_item' FROM d
+    WHERE guid IS NOT NULL AND guid NOT IN (SELECT _id FROM guid_registry WHERE content_type_id = 47)
+  UNION ALL SELECT day, 'no_arm' FROM d WHERE coi_shown IS NULL
+  UNION ALL SELECT day, 'no_identity' FROM d WHERE visitor_id IS NULL AND user_id IS NULL
+  UNION ALL SELECT day, 'download_without_view' FROM d x
+    WHERE kind = 'download' AND guid IS NOT NULL AND visitor_id IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM d v WHERE v.kind = 'view' AND v.guid = x.guid AND v.visitor_id = x.visitor_id)
+),
+copies AS (
+  SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) - count(DISTINCT event_id) AS rows
+  FROM metric_events GROUP BY 1
+)
+SELECT day, reason, count(*) AS rows FROM flags GROUP BY ALL
+UNION ALL SELECT day, 'redelivered', CAST(rows AS BIGINT) FROM copies WHERE rows > 0"""
+
+_CHANGES = f"""
+changes AS (
+  SELECT id, preprint_id, created AT TIME ZONE 'UTC' AS created,
+         {_BOOL.format(v="CASE WHEN json_valid(params) THEN json_extract_string(params, '$.value') END")} AS value
+  FROM preprint_log WHERE action = 'has_coi_updated'
+)"""
+
+COI_CHANGE_LOG = _with(_CHANGES) + "\nSELECT id, preprint_id, created, value FROM changes"
+
+ITEM_ATTRIBUTE_HISTORY = _with(_CHANGES) + """
+SELECT id, preprint_id, created AS valid_from,
+       lead(created) OVER (PARTITION BY preprint_id ORDER BY created, id) AS valid_to, value
+FROM changes"""
+
+ATTRIBUTE_AT_VIEW = _with(*_EXPOSURE_CHAIN, _CHANGES) + """,
+resolved AS (
+  SELECT x.guid, x.participant_id, x.coi_shown, x.earliest_view, g.object_id AS preprint_id
+  FROM exposures x LEFT JOIN guid_registry g ON g._id = x.guid AND g.content_type_id = 47
+),
+latest AS (
+  SELECT r.guid, r.participant_id, r.coi_shown,
+         arg_max_null(c.value, (c.created, c.id)) AS v, count(c.id) AS k
+  FROM resolved r LEFT JOIN changes c ON c.preprint_id = r.preprint_id AND c.created <= r.earliest_view
+  GROUP BY ALL
+)
+SELECT l.guid, l.participant_id, l.coi_shown,
+       CASE WHEN l.k > 0 THEN l.v ELSE p.has_coi END AS has_coi_at_view,
+       CASE WHEN l.k > 0 THEN 'log' ELSE 'current' END AS source
+FROM latest l
+LEFT JOIN resolved r USING (guid, participant_id, coi_shown)
+LEFT JOIN items p ON p.id = r.preprint_id"""
+
+QUARANTINE_BUCKET_ERRORS = """
+SELECT response_id, guid,
+       CASE WHEN body IS NULL THEN 'null_body'
+            WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'not_json'
+            WHEN json_extract(body, '$.aggregations') IS NULL THEN 'no_aggregations' END AS reason
+FROM bucket_responses
+WHERE body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'OBJECT' OR json_extract(body, '$.aggregations') IS NULL"""
+
+INGEST_METRIC_EVENTS = """
+SELECT DISTINCT event_id, kind, guid, ts AT TIME ZONE 'UTC' AS ts, visitor_id, user_id, coi_shown
+FROM metric_events WHERE guid IS NOT NULL AND kind IN ('view', 'download')"""
+
 QUERIES = {
     "eligible_items": ELIGIBLE_ITEMS,
     "eligible_item_history": ELIGIBLE_ITEM_HISTORY,
@@ -351,4 +476,19 @@ QUERIES = {
     "unfinished_by_attribute": UNFINISHED_BY_ATTRIBUTE,
     "attribute_change_audit": ATTRIBUTE_CHANGE_AUDIT,
     "items_changed_in_both_phases": ITEMS_CHANGED_IN_BOTH_PHASES,
+    "abandonment_shift": ABANDONMENT_SHIFT,
+    "year_over_year_shift": YEAR_OVER_YEAR_SHIFT,
+    "provider_arm_conversion": PROVIDER_ARM_CONVERSION,
+    "conversion_by_days_since_publication": CONVERSION_BY_DAYS_SINCE_PUBLICATION,
+    "time_to_download": TIME_TO_DOWNLOAD,
+    "arm_balance": ARM_BALANCE,
+    "participant_item_sequences": PARTICIPANT_ITEM_SEQUENCES,
+    "enriched_events": ENRICHED_EVENTS,
+    "event_quality_report": EVENT_QUALITY_REPORT,
+    "coi_change_log": COI_CHANGE_LOG,
+    "item_attribute_history": ITEM_ATTRIBUTE_HISTORY,
+    "attribute_at_view": ATTRIBUTE_AT_VIEW,
+    "quarantine_bucket_errors": QUARANTINE_BUCKET_ERRORS,
+    "ingest_metric_events": INGEST_METRIC_EVENTS,
+    "incremental_event_ingest": INGEST_METRIC_EVENTS,
 }
