@@ -358,3 +358,64 @@ def application_snapshot(spark: SparkSession, base_dir: str, lake_dir: str | Non
     """Copy the application tables into the lake and summarise the copy per table."""
     _, summary = snapshot.take_snapshot(spark, base_dir, lake_dir or export_folder(spark, "lake"))
     return summary
+
+
+# Models.
+
+def _design(spark: SparkSession, base_dir: str, cfg: StudyConfig | None, denylist) -> DataFrame:
+    from exposurelab.models.design import design_matrix as build
+
+    return build(_study(spark, base_dir, cfg, denylist).model_frame)
+
+
+def design_matrix(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+    """Numeric model inputs per single-viewer exposure with explicit baselines."""
+    return _design(spark, base_dir, cfg, denylist)
+
+
+def arm_attribute_cells(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+    """Downloads and exposures per arm and attribute cell of the single-viewer frame."""
+    from exposurelab.models.design import arm_attribute_cells as cells
+
+    return cells(_design(spark, base_dir, cfg, denylist))
+
+
+def blind_model_frame(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=(), seed: int = 20200421) -> DataFrame:
+    """The model frame with arm and attribute labels randomly permuted, for blinded model building."""
+    from exposurelab.models.design import blind_model_frame as blind
+
+    return blind(_study(spark, base_dir, cfg, denylist).model_frame, seed=seed)
+
+
+def _frozen_design(spark, base_dir, cfg, denylist) -> DataFrame:
+    """The design matrix written once to the checkpoint folder, so iterative fits re-read a
+    table instead of recomputing the whole pipeline (and survive a lost executor)."""
+    from exposurelab.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    return _design(spark, base_dir, cfg, denylist).checkpoint(eager=True)
+
+
+def logistic_fit(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+    """Fixed-effects logistic regression of download on the study's fixed terms (maximum likelihood)."""
+    from exposurelab.models.glm import fit_logistic
+
+    return fit_logistic(_frozen_design(spark, base_dir, cfg, denylist)).to_frame(spark)
+
+
+def logistic_fit_with_priors(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+    """The same regression with the study's weakly informative priors, at the posterior mode."""
+    from exposurelab.models.glm import STUDY_PRIORS, fit_logistic
+
+    return fit_logistic(_frozen_design(spark, base_dir, cfg, denylist), priors=STUDY_PRIORS).to_frame(spark)
+
+
+def adjusted_predictions(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+    """Predicted download probability with 95% interval per arm x attribute cell."""
+    from exposurelab.models.glm import adjusted_predictions as predict
+    from exposurelab.models.glm import fit_logistic
+
+    design = _frozen_design(spark, base_dir, cfg, denylist)
+    fit = fit_logistic(design)
+    mean = design.agg(F.avg("download_scaled_mean")).first()[0] or 0.0
+    return predict(fit, {"download_scaled_mean": float(mean), "pp_published": 0.0}, spark)
