@@ -419,3 +419,33 @@ def adjusted_predictions(spark: SparkSession, base_dir: str, cfg: StudyConfig |
     fit = fit_logistic(design)
     mean = design.agg(F.avg("download_scaled_mean")).first()[0] or 0.0
     return predict(fit, {"download_scaled_mean": float(mean), "pp_published": 0.0}, spark)
+
+
+# Streaming maintenance.
+
+def _stream(spark: SparkSession, base_dir: str, root: str | None, cfg: StudyConfig | None, publish: bool = False):
+    from exposurelab.streaming.pipeline import StudyStream
+
+    stream = StudyStream(spark, base_dir, root or export_folder(spark, "stream"), cfg or DEFAULT, publish_exposures=publish)
+    stream.run(base_dir, file_glob="metric_events*.parquet")
+    return stream
+
+
+def streaming_event_dedup(spark: SparkSession, base_dir: str, root: str | None = None, cfg: StudyConfig | None = None) -> DataFrame:
+    """Stream the raw log into the clean event table (exactly once per event id)."""
+    return _stream(spark, base_dir, root, cfg).clean_events()
+
+
+def streaming_item_activity(spark: SparkSession, base_dir: str, root: str | None = None, cfg: StudyConfig | None = None) -> DataFrame:
+    """Hourly view and download counts per item, maintained from the stream, late rows included."""
+    return _stream(spark, base_dir, root, cfg).item_activity()
+
+
+def streaming_first_touch(spark: SparkSession, base_dir: str, root: str | None = None, cfg: StudyConfig | None = None) -> DataFrame:
+    """First touches maintained from the stream; a late earlier event replaces the first."""
+    return _stream(spark, base_dir, root, cfg).first_touch()
+
+
+def streaming_exposure_table(spark: SparkSession, base_dir: str, root: str | None = None, cfg: StudyConfig | None = None) -> DataFrame:
+    """The exposure table kept current while events stream in, upserted after every batch."""
+    return _stream(spark, base_dir, root, cfg, publish=True).written_exposures()
