@@ -449,3 +449,11 @@ def streaming_first_touch(spark: SparkSession, base_dir: str, root: str | None =
 def streaming_exposure_table(spark: SparkSession, base_dir: str, root: str | None = None, cfg: StudyConfig | None = None) -> DataFrame:
     """The exposure table kept current while events stream in, upserted after every batch."""
     return _stream(spark, base_dir, root, cfg, publish=True).written_exposures()
+
+
+def study_run(spark: SparkSession, base_dir: str, out_dir: str | None = None, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+    """Run the whole study, writing every stage; resumes after a stop. Returns the model frame."""
+    from exposurelab.plans.study_run import StudyRun
+
+    cfg = (cfg or DEFAULT).with_denylist(denylist)
+    return StudyRun(spark, base_dir, out_dir or export_folder(spark, "study_run"), cfg).run()
