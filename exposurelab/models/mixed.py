@@ -1,0 +1,418 @@
+"""Logistic mixed models on Spark: item effects eliminated per item, provider effects dense.
+
+Model: logit P(y=1) = x·beta + z_p·u[provider] + z_i·b[item] (+ a crossed factor, see below),
+with u ~ N(0, Sigma_p) per provider and b ~ N(0, Sigma_i) per item.
+
+Each iteration makes one pass over the rows, grouped by item into sums (gradient, curvature,
+cross terms with the global parameters), so a large item is just a large partial aggregation.
+A vectorised pass over the per-item sums then eliminates every item's block (a Schur
+complement, valid because items nest in providers) and emits per-provider partial sums. The
+driver solves the small system for beta and the provider effects; items then take their
+Newton step in another pass over the per-item sums. Covariances are updated from conditional
+modes plus conditional variances (a Laplace / EM step) until everything settles. Estimates
+are those of the Laplace approximation with beta at the joint mode, which is how the results
+are labelled; standard errors of beta come from the inverse curvature after eliminating all
+group effects.
+
+A crossed factor (for example participants crossed with items) is updated in alternation:
+its levels take one-dimensional Newton steps with the other effects held fixed.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from exposurelab.models.glm import RESULT_SCHEMA, Z95, covariate_patterns, fit_logistic, softplus
+from exposurelab.session import checkpoint_dir
+
+MAX_DENSE_LEVELS = 5000
+
+
+@dataclass(frozen=True)
+class GroupTerm:
+    """Random effects of one grouping column: `name` labels its rows, `z` are its design columns."""
+
+    name: str
+    column: str
+    z: tuple[str, ...] = ("intercept",)
+    z_names: tuple[str, ...] = ()
+
+    def labels(self) -> list[str]:
+        if self.z_names:
+            return list(self.z_names)
+        return [self.name if c == "intercept" else f"{self.name}:{c}" for c in self.z]
+
+
+@dataclass
+class MixedFit:
+    terms: tuple[str, ...]
+    beta: np.ndarray
+    cov_beta: np.ndarray
+    covariances: dict[str, np.ndarray]
+    groups: dict[str, GroupTerm]
+    converged: bool
+    iterations: int
+    item_effects: DataFrame | None = None
+    provider_effects: dict = field(default_factory=dict)
+    crossed_effects: DataFrame | None = None
+    log_likelihood: float = float("nan")
+
+    def rows(self) -> list[tuple]:
+        out = []
+        se = np.sqrt(np.clip(np.diag(self.cov_beta), 0, None))
+        for t, b, s in zip(self.terms, self.beta, se):
+            out.append((t, "fixed", float(b), float(s), float(b - Z95 * s), float(b + Z95 * s), self.converged))
+        for key, g in self.groups.items():
+            cov = self.covariances[key]
+            sd = np.sqrt(np.clip(np.diag(cov), 0, None))
+            labels = g.labels()
+            for lab, v in zip(labels, sd):
+                out.append((f"sd({lab})", "sd", float(v), None, None, None, self.converged))
+            for i in range(len(labels)):
+                for j in range(i + 1, len(labels)):
+                    den = sd[i] * sd[j]
+                    cor = float(cov[i, j] / den) if den > 0 else 0.0
+                    out.append((f"cor({labels[i]},{labels[j]})", "cor", cor, None, None, None, self.converged))
+        return out
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame(self.rows(), RESULT_SCHEMA)
+
+
+def _pairs(n: int) -> list[tuple[int, int]]:
+    return [(i, j) for i in range(n) for j in range(i, n)]
+
+
+def _sym(flat: np.ndarray, n: int) -> np.ndarray:
+    """Batch of flattened upper triangles (..., n(n+1)/2) to symmetric matrices (..., n, n)."""
+    out = np.zeros(flat.shape[:-1] + (n, n))
+    for k, (i, j) in enumerate(_pairs(n)):
+        out[..., i, j] = flat[..., k]
+        out[..., j, i] = flat[..., k]
+    return out
+
+
+def _safe_inv(m: np.ndarray) -> np.ndarray:
+    return np.linalg.inv(m + 1e-10 * np.eye(m.shape[-1]))
+
+
+def fit_mixed(
+    design: DataFrame,
+    fixed_terms: tuple[str, ...],
+    term_columns: dict[str, str],
+    item: GroupTerm,
+    provider: GroupTerm | None = None,
+    crossed: GroupTerm | None = None,
+    y: str = "download",
+    max_iter: int = 300,
+    tol: float = 1e-4,
+) -> MixedFit:
+    spark = design.sparkSession
+    checkpoint_dir(spark)
+    xcols = [term_columns.get(t, t) for t in fixed_terms]
+    p = len(xcols)
+    qi = len(item.z)
+    qp = len(provider.z) if provider else 0
+    d = p + qp
+    keys = [item.column] + ([provider.column] if provider else []) + ([crossed.column] if crossed else [])
+    needed = [c for c in keys]
+    rows = design.where(F.col(needed[0]).isNotNull())
+    for c in needed[1:]:
+        rows = rows.where(F.col(c).isNotNull())
+    zcols = sorted(set(item.z) | set(provider.z if provider else ()) | set(crossed.z if crossed else ()))
+    pattern_cols = list(dict.fromkeys(xcols + [term_columns.get(c, c) for c in zcols]))
+    patterns = covariate_patterns(rows, pattern_cols, keys=keys, y=y).checkpoint(eager=True)
+
+    levels = []
+    if provider:
+        levels = [r[0] for r in patterns.select(provider.column).distinct().limit(MAX_DENSE_LEVELS + 1).collect()]
+        if len(levels) > MAX_DENSE_LEVELS:
+            raise ValueError(f"{provider.column} has more than {MAX_DENSE_LEVELS} levels; fit it as the item factor instead")
+        levels = sorted(levels)
+    P = len(levels)
+    index = {lev: k for k, lev in enumerate(levels)}
+    dim = p + P * qp
+
+    start = fit_logistic(rows, terms=fixed_terms, y=y)
+    beta = np.where(np.isfinite(start.estimate), start.estimate, 0.0)
+    beta = np.clip(beta, -10, 10)
+    u = np.zeros((P, qp))
+    sig_i = np.eye(qi) * 0.25
+    sig_p = np.eye(qp) * 0.25 if provider else None
+    sig_c = np.eye(1) * 0.25 if crossed else None
+
+    bcols = [f"_b{k}" for k in range(qi)]
+    b_table = patterns.select(item.column).distinct().select(item.column, *[F.lit(0.0).alias(c) for c in bcols]).checkpoint(eager=True)
+    c_table = None
+    if crossed:
+        c_table = patterns.select(crossed.column).distinct().select(crossed.column, F.lit(0.0).alias("_c0")).checkpoint(eager=True)
+
+    zi = [term_columns.get(c, c) for c in item.z]
+    zp = [term_columns.get(c, c) for c in provider.z] if provider else []
+    xt = xcols + zp  # local global-parameter columns of a row: beta then its provider's block
+
+    converged = False
+    it = 0
+    ll_total = float("nan")
+    history: list[np.ndarray] = []
+    for it in range(1, max_iter + 1):
+        data = patterns.join(b_table, item.column)
+        if crossed:
+            data = data.join(c_table, crossed.column)
+        eta = F.lit(0.0)
+        for c, b in zip(xcols, beta):
+            eta = eta + F.lit(float(b)) * F.col(c)
+        if provider:
+            for k, c in enumerate(zp):
+                m = F.create_map(*[x for lev in levels for x in (F.lit(lev), F.lit(float(u[index[lev], k])))])
+                eta = eta + m[F.col(provider.column)] * F.col(c)
+        for k, c in enumerate(zi):
+            eta = eta + F.col(bcols[k]) * F.col(c)
+        if crossed:
+            eta = eta + F.col("_c0")
+        data = data.withColumn("_eta", eta)
+        prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_eta")))
+        w = F.col("_n") * prob * (F.lit(1.0) - prob)
+        r = F.col("_s") - F.col("_n") * prob
+        data = data.withColumn("_w", w).withColumn("_r", r)
+        aggs = [F.sum(F.col("_w") * F.col(xt[a]) * F.col(xt[bb])).alias(f"W{a}_{bb}") for a, bb in _pairs(d)]
+        aggs += [F.sum(F.col("_r") * F.col(xt[a])).alias(f"R{a}") for a in range(d)]
+        aggs += [F.sum(F.col("_w") * F.col(zi[i]) * F.col(zi[j])).alias(f"A{i}_{j}") for i, j in _pairs(qi)]
+        aggs += [F.sum(F.col("_r") * F.col(zi[i])).alias(f"C{i}") for i in range(qi)]
+        aggs += [F.sum(F.col("_w") * F.col(zi[i]) * F.col(xt[a])).alias(f"B{i}_{a}") for i in range(qi) for a in range(d)]
+        aggs += [F.sum(F.col("_s") * F.col("_eta") - F.col("_n") * softplus(F.col("_eta"))).alias("LL")]
+        aggs += [F.first(c).alias(c) for c in bcols]
+        group_keys = [item.column] + ([provider.column] if provider else [])
+        stats = data.groupBy(*group_keys).agg(*aggs).persist()
+
+        sig_i_inv = _safe_inv(sig_i)
+        prov_col = provider.column if provider else None
+
+        def schur(batches, p=p, d=d, qi=qi, qp=qp, sig_i_inv=sig_i_inv, index=index, prov_col=prov_col):
+            acc = {}
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                W = _sym(pdf[[f"W{a}_{b}" for a, b in _pairs(d)]].to_numpy(float), d)
+                R = pdf[[f"R{a}" for a in range(d)]].to_numpy(float)
+                A = _sym(pdf[[f"A{i}_{j}" for i, j in _pairs(qi)]].to_numpy(float), qi)
+                C = pdf[[f"C{i}" for i in range(qi)]].to_numpy(float)
+                B = pdf[[f"B{i}_{a}" for i in range(qi) for a in range(d)]].to_numpy(float).reshape(-1, qi, d)
+                bvec = pdf[[f"_b{i}" for i in range(qi)]].to_numpy(float)
+                H = A + sig_i_inv[None]
+                Hinv = np.linalg.inv(H)
+                g = C - bvec @ sig_i_inv.T
+                BtHinv = np.einsum("gia,gij->gaj", B, Hinv)
+                S_loc = W - np.einsum("gaj,gjb->gab", BtHinv, B)
+                s_loc = R - np.einsum("gaj,gj->ga", BtHinv, g)
+                em = np.einsum("gi,gj->gij", bvec, bvec) + Hinv
+                quad = np.einsum("gi,ij,gj->g", bvec, sig_i_inv, bvec)
+                logdet = np.linalg.slogdet(H)[1]
+                provs = pdf[prov_col].to_numpy() if prov_col else np.zeros(len(pdf), dtype=object)
+                for lev in pd.unique(provs):
+                    mask = provs == lev
+                    k = index.get(lev, -1) if prov_col else -1
+                    cur = acc.setdefault(k, [np.zeros((d, d)), np.zeros(d), 0.0, np.zeros((qi, qi)), 0.0, 0.0, 0])
+                    cur[0] += S_loc[mask].sum(0)
+                    cur[1] += s_loc[mask].sum(0)
+                    cur[2] += float(pdf["LL"].to_numpy(float)[mask].sum())
+                    cur[3] += em[mask].sum(0)
+                    cur[4] += float(quad[mask].sum())
+                    cur[5] += float(logdet[mask].sum())
+                    cur[6] += int(mask.sum())
+            rows = [
+                {"level": int(k), "S": v[0].ravel().tolist(), "s": v[1].tolist(), "ll": v[2], "em": v[3].ravel().tolist(),
+                 "quad": v[4], "logdet": v[5], "n": v[6]}
+                for k, v in acc.items()
+            ]
+            yield pd.DataFrame(rows, columns=["level", "S", "s", "ll", "em", "quad", "logdet", "n"])
+
+        part_schema = "level INT, S ARRAY<DOUBLE>, s ARRAY<DOUBLE>, ll DOUBLE, em ARRAY<DOUBLE>, quad DOUBLE, logdet DOUBLE, n BIGINT"
+        parts = stats.mapInPandas(schur, part_schema).collect()
+
+        S = np.zeros((dim, dim))
+        s = np.zeros(dim)
+        em_i = np.zeros((qi, qi))
+        G = 0
+        ll_total = 0.0
+        for row in parts:
+            Sl = np.array(row["S"]).reshape(d, d)
+            sl = np.array(row["s"])
+            S[:p, :p] += Sl[:p, :p]
+            s[:p] += sl[:p]
+            if provider and row["level"] >= 0:
+                o = p + row["level"] * qp
+                S[:p, o : o + qp] += Sl[:p, p:]
+                S[o : o + qp, :p] += Sl[p:, :p]
+                S[o : o + qp, o : o + qp] += Sl[p:, p:]
+                s[o : o + qp] += sl[p:]
+            em_i += np.array(row["em"]).reshape(qi, qi)
+            G += row["n"]
+            ll_total += row["ll"]
+        if provider:
+            sp_inv = _safe_inv(sig_p)
+            for k in range(P):
+                o = p + k * qp
+                S[o : o + qp, o : o + qp] += sp_inv
+                s[o : o + qp] -= sp_inv @ u[k]
+        step = np.linalg.solve(S + 1e-10 * np.eye(dim), s)
+        step = np.clip(step, -5, 5)
+        dbeta = step[:p]
+        du = step[p:].reshape(P, qp) if provider else np.zeros((0, 0))
+
+        # Item steps, from the same per-item sums.
+        def item_step(batches, p=p, d=d, qi=qi, qp=qp, sig_i_inv=sig_i_inv, index=index, prov_col=prov_col,
+                      dbeta=dbeta, du=du, key=item.column):
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                A = _sym(pdf[[f"A{i}_{j}" for i, j in _pairs(qi)]].to_numpy(float), qi)
+                C = pdf[[f"C{i}" for i in range(qi)]].to_numpy(float)
+                B = pdf[[f"B{i}_{a}" for i in range(qi) for a in range(d)]].to_numpy(float).reshape(-1, qi, d)
+                bvec = pdf[[f"_b{i}" for i in range(qi)]].to_numpy(float)
+                H = A + sig_i_inv[None]
+                g = C - bvec @ sig_i_inv.T
+                dg = np.tile(np.concatenate([dbeta, np.zeros(qp)]), (len(pdf), 1))
+                if prov_col:
+                    for n_, lev in enumerate(pdf[prov_col].to_numpy()):
+                        k = index.get(lev)
+                        if k is not None:
+                            dg[n_, p:] = du[k]
+                rhs = g - np.einsum("gia,ga->gi", B, dg)
+                db = np.clip(np.linalg.solve(H, rhs[..., None])[..., 0], -5, 5)
+                out = pd.DataFrame({key: pdf[key]})
+                for i in range(qi):
+                    out[f"_b{i}"] = bvec[:, i] + db[:, i]
+                yield out
+
+        b_schema = f"{item.column} STRING, " + ", ".join(f"_b{i} DOUBLE" for i in range(qi))
+        # The new item effects are written to the shared checkpoint folder: lineage stays one
+        # iteration long and a lost executor never replays earlier iterations.
+        new_b = stats.mapInPandas(item_step, b_schema).checkpoint(eager=True)
+        stats.unpersist()
+        b_table = new_b
+        beta = beta + dbeta
+        if provider:
+            u = u + du
+
+        new_sig_i = em_i / max(G, 1) + 1e-8 * np.eye(qi)
+        new_sig_p = None
+        if provider:
+            # Conditional covariance of provider effects given beta: inverse of their block.
+            Suu_inv = np.linalg.inv(S[p:, p:] + 1e-10 * np.eye(P * qp))
+            em_p = np.zeros((qp, qp))
+            for k in range(P):
+                o = k * qp
+                em_p += np.outer(u[k], u[k]) + Suu_inv[o : o + qp, o : o + qp]
+            new_sig_p = em_p / max(P, 1) + 1e-8 * np.eye(qp)
+        theta_old = _to_theta(sig_i, sig_p)
+        theta = _to_theta(new_sig_i, new_sig_p)
+        history.append(theta)
+        if len(history) >= 3 and it % 3 == 0:
+            theta = _aitken(history[-3], history[-2], history[-1])
+            history.clear()
+        sig_i, sig_p = _from_theta(theta, qi, qp)
+        change = max(float(np.max(np.abs(step))), float(np.max(np.abs(theta - theta_old))))
+        if crossed:
+            c_table, sig_c, dc = _crossed_step(patterns, b_table, c_table, crossed, item, provider, xcols, zi, zp, beta, u, levels, index, sig_c, y)
+            change = max(change, dc)
+        if change < tol:
+            converged = True
+            break
+
+    cov_full = np.linalg.inv(S + 1e-10 * np.eye(dim))
+    covariances = {"item": sig_i}
+    groups = {"item": item}
+    if provider:
+        covariances["provider"] = sig_p
+        groups["provider"] = provider
+    if crossed:
+        covariances["crossed"] = sig_c
+        groups["crossed"] = crossed
+    return MixedFit(
+        terms=tuple(fixed_terms), beta=beta, cov_beta=cov_full[:p, :p], covariances=covariances, groups=groups,
+        converged=converged, iterations=it, item_effects=b_table,
+        provider_effects={lev: u[index[lev]] for lev in levels}, crossed_effects=c_table, log_likelihood=ll_total,
+    )
+
+
+def _cov_to_params(cov: np.ndarray) -> np.ndarray:
+    """Log standard deviations then Fisher-z correlations (unconstrained coordinates)."""
+    sd = np.sqrt(np.clip(np.diag(cov), 1e-12, None))
+    out = list(np.log(sd))
+    for i in range(len(sd)):
+        for j in range(i + 1, len(sd)):
+            out.append(np.arctanh(np.clip(cov[i, j] / (sd[i] * sd[j]), -0.999, 0.999)))
+    return np.array(out)
+
+
+def _params_to_cov(theta: np.ndarray, q: int) -> np.ndarray:
+    sd = np.exp(theta[:q])
+    cor = np.eye(q)
+    k = q
+    for i in range(q):
+        for j in range(i + 1, q):
+            cor[i, j] = cor[j, i] = np.tanh(theta[k])
+            k += 1
+    cov = cor * np.outer(sd, sd)
+    # Keep the matrix positive definite after extrapolation.
+    w, v = np.linalg.eigh(cov)
+    return (v * np.clip(w, 1e-10, None)) @ v.T
+
+
+def _to_theta(sig_i: np.ndarray, sig_p: np.ndarray | None) -> np.ndarray:
+    parts = [_cov_to_params(sig_i)]
+    if sig_p is not None:
+        parts.append(_cov_to_params(sig_p))
+    return np.concatenate(parts)
+
+
+def _from_theta(theta: np.ndarray, qi: int, qp: int):
+    ni = qi + qi * (qi - 1) // 2
+    sig_i = _params_to_cov(theta[:ni], qi)
+    sig_p = _params_to_cov(theta[ni:], qp) if qp else None
+    return sig_i, sig_p
+
+
+def _aitken(t0: np.ndarray, t1: np.ndarray, t2: np.ndarray) -> np.ndarray:
+    """Aitken extrapolation of a slowly (linearly) converging sequence, per coordinate, bounded."""
+    d1, d2 = t1 - t0, t2 - t1
+    den = d2 - d1
+    out = t2.copy()
+    ok = (np.abs(den) > 1e-12) & (np.sign(d1) == np.sign(d2)) & (np.abs(d2) < np.abs(d1))
+    jump = np.where(ok, -d2 * d2 / np.where(ok, den, 1.0), 0.0)
+    return out + np.clip(jump, -1.0, 1.0)
+
+
+def _crossed_step(patterns, b_table, c_table, crossed, item, provider, xcols, zi, zp, beta, u, levels, index, sig_c, y):
+    """One Newton step for each level of the crossed factor with everything else held fixed."""
+    data = patterns.join(b_table, item.column).join(c_table, crossed.column)
+    eta = F.lit(0.0)
+    for c, b in zip(xcols, beta):
+        eta = eta + F.lit(float(b)) * F.col(c)
+    if provider:
+        for k, c in enumerate(zp):
+            m = F.create_map(*[x for lev in levels for x in (F.lit(lev), F.lit(float(u[index[lev], k])))])
+            eta = eta + m[F.col(provider.column)] * F.col(c)
+    for k, c in enumerate(zi):
+        eta = eta + F.col(f"_b{k}") * F.col(c)
+    eta = eta + F.col("_c0")
+    prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+    prec = 1.0 / float(sig_c[0, 0])
+    per = data.groupBy(crossed.column).agg(
+        F.sum(F.col("_n") * prob * (F.lit(1.0) - prob)).alias("_h"),
+        F.sum(F.col("_s") - F.col("_n") * prob).alias("_g"),
+        F.first("_c0").alias("_c0"),
+    )
+    h = F.col("_h") + F.lit(prec)
+    step = (F.col("_g") - F.lit(prec) * F.col("_c0")) / h
+    step = F.greatest(F.lit(-5.0), F.least(F.lit(5.0), step))
+    new = per.select(crossed.column, (F.col("_c0") + step).alias("_c0"), (F.lit(1.0) / h).alias("_v"), F.abs(step).alias("_d")).checkpoint(eager=True)
+    agg = new.agg(F.avg(F.col("_c0") ** 2 + F.col("_v")), F.max("_d")).first()
+    return new.select(crossed.column, "_c0"), np.array([[float(agg[0])]]), float(agg[1] or 0.0)

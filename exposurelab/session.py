@@ -28,6 +28,10 @@ def build_session(master: str | None = None, app_name: str = "exposurelab", shuf
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    # Python workers import this package for the few vectorised (pandas) steps; on a cluster ship
+    # it with --py-files instead.
+    package_parent = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    builder = builder.config("spark.executorEnv.PYTHONPATH", package_parent)
     spark = builder.getOrCreate()
     configure(spark)
     return spark
