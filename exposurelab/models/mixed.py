@@ -60,6 +60,7 @@ class MixedFit:
     iterations: int
     item_effects: DataFrame | None = None
     provider_effects: dict = field(default_factory=dict)
+    provider_variances: dict = field(default_factory=dict)
     crossed_effects: DataFrame | None = None
     log_likelihood: float = float("nan")
 
@@ -148,7 +149,11 @@ def fit_mixed(
     sig_c = np.eye(1) * 0.25 if crossed else None
 
     bcols = [f"_b{k}" for k in range(qi)]
-    b_table = patterns.select(item.column).distinct().select(item.column, *[F.lit(0.0).alias(c) for c in bcols]).checkpoint(eager=True)
+    b_table = (
+        patterns.select(item.column).distinct()
+        .select(item.column, *[F.lit(0.0).alias(c) for c in bcols], *[F.lit(0.0).alias(f"_v{k}") for k in range(qi)])
+        .checkpoint(eager=True)
+    )
     c_table = None
     if crossed:
         c_table = patterns.select(crossed.column).distinct().select(crossed.column, F.lit(0.0).alias("_c0")).checkpoint(eager=True)
@@ -287,11 +292,16 @@ def fit_mixed(
                 rhs = g - np.einsum("gia,ga->gi", B, dg)
                 db = np.clip(np.linalg.solve(H, rhs[..., None])[..., 0], -5, 5)
                 out = pd.DataFrame({key: pdf[key]})
+                hinv = np.linalg.inv(H)
                 for i in range(qi):
                     out[f"_b{i}"] = bvec[:, i] + db[:, i]
+                for i in range(qi):
+                    out[f"_v{i}"] = hinv[:, i, i]
                 yield out
 
-        b_schema = f"{item.column} STRING, " + ", ".join(f"_b{i} DOUBLE" for i in range(qi))
+        b_schema = f"{item.column} STRING, " + ", ".join(f"_b{i} DOUBLE" for i in range(qi)) + ", " + ", ".join(
+            f"_v{i} DOUBLE" for i in range(qi)
+        )
         # The new item effects are written to the shared checkpoint folder: lineage stays one
         # iteration long and a lost executor never replays earlier iterations.
         new_b = stats.mapInPandas(item_step, b_schema).checkpoint(eager=True)
@@ -327,6 +337,7 @@ def fit_mixed(
             break
 
     cov_full = np.linalg.inv(S + 1e-10 * np.eye(dim))
+    provider_var = {lev: np.diag(cov_full[p + index[lev] * qp : p + (index[lev] + 1) * qp, p + index[lev] * qp : p + (index[lev] + 1) * qp]) for lev in levels}
     covariances = {"item": sig_i}
     groups = {"item": item}
     if provider:
@@ -339,6 +350,7 @@ def fit_mixed(
         terms=tuple(fixed_terms), beta=beta, cov_beta=cov_full[:p, :p], covariances=covariances, groups=groups,
         converged=converged, iterations=it, item_effects=b_table,
         provider_effects={lev: u[index[lev]] for lev in levels}, crossed_effects=c_table, log_likelihood=ll_total,
+        provider_variances=provider_var,
     )
 
 

@@ -517,3 +517,48 @@ def item_participant_crossed_fit(spark: SparkSession, base_dir: str, cfg: StudyC
         design, terms, TERM_COLUMN, GroupTerm("item", "guid"), None, crossed=GroupTerm("participant", "participant_id")
     )
     return fit.to_frame(spark)
+
+
+# Model comparison and checks.
+
+_CHECKED_MODELS = ("logistic_fit", "logistic_fit_with_priors", "item_intercept_fit", "item_provider_intercept_fit")
+
+
+def _fits(spark, base_dir, cfg, denylist, models):
+    from exposurelab.models.glm import STUDY_PRIORS, fit_logistic
+
+    design = _frozen_design(spark, base_dir, cfg, denylist)
+    out = []
+    for name in models:
+        if name == "logistic_fit":
+            out.append((name, fit_logistic(design)))
+        elif name == "logistic_fit_with_priors":
+            out.append((name, fit_logistic(design, priors=STUDY_PRIORS)))
+        elif name == "item_intercept_fit":
+            out.append((name, _mixed(spark, base_dir, cfg, denylist, ["intercept"])))
+        elif name == "item_provider_intercept_fit":
+            out.append((name, _mixed(spark, base_dir, cfg, denylist, ["intercept"], ["intercept"])))
+        elif name == "item_slope_fit":
+            out.append((name, _mixed(spark, base_dir, cfg, denylist, ["intercept", "coi_shown"], ["intercept"])))
+        else:
+            raise ValueError(f"unknown model {name!r}")
+    return design, out
+
+
+def waic(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=(), models=_CHECKED_MODELS) -> DataFrame:
+    """WAIC of each fitted model, from draws of its Gaussian-approximated posterior."""
+    from exposurelab.models.checks import WAIC_SCHEMA, waic as score
+
+    design, fits = _fits(spark, base_dir, cfg, denylist, models)
+    rows = [score(fit, design, name) for name, fit in fits]
+    cols = ["model", "elpd_waic", "p_waic", "waic", "se_waic", "n_obs", "draws", "converged"]
+    return spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], WAIC_SCHEMA)
+
+
+def predictive_check(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=(), models=_CHECKED_MODELS) -> DataFrame:
+    """Observed download share and median against those replicated from each fitted model."""
+    from exposurelab.models.checks import PPC_SCHEMA, predictive_check as check
+
+    design, fits = _fits(spark, base_dir, cfg, denylist, models)
+    rows = [r for name, fit in fits for r in check(fit, design, name)]
+    return spark.createDataFrame(rows, PPC_SCHEMA)

@@ -444,6 +444,36 @@ INGEST_METRIC_EVENTS = """
 SELECT DISTINCT event_id, kind, guid, ts AT TIME ZONE 'UTC' AS ts, visitor_id, user_id, coi_shown
 FROM metric_events WHERE guid IS NOT NULL AND kind IN ('view', 'download')"""
 
+_SINGLE = """,
+single AS (
+  SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY participant_id) AS n FROM exposures) WHERE n = 1
+),
+frame AS (
+  SELECT guid, participant_id, pp_provider, coi_shown, has_coi, article_doi IS NOT NULL AS pp_published, download,
+         cum_downloads, cum_downloads / 100.0 - avg(cum_downloads / 100.0) OVER () AS download_scaled_mean
+  FROM single
+),
+design AS (
+  SELECT participant_id, guid, pp_provider, download, 1.0 AS intercept,
+         CASE WHEN pp_published THEN 1.0 ELSE 0.0 END AS pp_published, download_scaled_mean,
+         CASE WHEN coi_shown THEN 1.0 ELSE 0.0 END AS coi_shown, CASE WHEN has_coi THEN 1.0 ELSE 0.0 END AS has_coi,
+         CASE WHEN coi_shown AND has_coi THEN 1.0 ELSE 0.0 END AS coi_shown_has_coi
+  FROM frame WHERE coi_shown IS NOT NULL AND has_coi IS NOT NULL
+)"""
+
+DESIGN_MATRIX = _with(*_EXPOSURE_CHAIN) + _SINGLE + "\nSELECT * FROM design"
+
+ARM_ATTRIBUTE_CELLS = _with(*_EXPOSURE_CHAIN) + _SINGLE + """
+SELECT coi_shown, has_coi, CAST(sum(download) AS BIGINT) AS successes, count(*) AS trials, sum(download) / count(*) AS rate
+FROM design GROUP BY ALL"""
+
+STREAMING_ITEM_ACTIVITY = _with(_EV) + """
+SELECT guid, kind, date_trunc('hour', date_trunc('second', ts)) AS hour, count(*) AS events
+FROM ev WHERE guid IS NOT NULL AND kind IN ('view', 'download') GROUP BY ALL"""
+
+STREAMING_EXPOSURE_TABLE = _with(*_EXPOSURE_CHAIN) + """
+SELECT guid, participant_id, coi_shown, earliest_view, download, has_coi, cum_downloads FROM exposures"""
+
 QUERIES = {
     "eligible_items": ELIGIBLE_ITEMS,
     "eligible_item_history": ELIGIBLE_ITEM_HISTORY,
@@ -491,4 +521,11 @@ QUERIES = {
     "quarantine_bucket_errors": QUARANTINE_BUCKET_ERRORS,
     "ingest_metric_events": INGEST_METRIC_EVENTS,
     "incremental_event_ingest": INGEST_METRIC_EVENTS,
+    "design_matrix": DESIGN_MATRIX,
+    "arm_attribute_cells": ARM_ATTRIBUTE_CELLS,
+    "streaming_event_dedup": INGEST_METRIC_EVENTS,
+    "streaming_item_activity": STREAMING_ITEM_ACTIVITY,
+    "streaming_first_touch": FIRST_TOUCH,
+    "streaming_exposure_table": STREAMING_EXPOSURE_TABLE,
+    "study_run": MODEL_FRAME,
 }
