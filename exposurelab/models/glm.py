@@ -79,6 +79,18 @@ def covariate_patterns(design: DataFrame, columns, keys=(), y: str = "download")
     )
 
 
+def sized(df: DataFrame, rows_per_partition: int = 20_000) -> DataFrame:
+    """`df` with a partition count that follows its row count (a few tasks per core at most).
+
+    Iterative fits re-read the same small table many times; a partition count set for the raw
+    data would turn every pass into hundreds of near-empty tasks.
+    """
+    n = df.count()
+    sc = df.sparkSession.sparkContext
+    parts = max(1, min(sc.defaultParallelism * 4, math.ceil(n / rows_per_partition)))
+    return df.coalesce(parts)
+
+
 def linear_predictor(columns, beta, offset=None) -> F.Column:
     eta = F.lit(0.0)
     for c, b in zip(columns, beta):
@@ -144,7 +156,7 @@ def fit_logistic(
     growing (a cell with no downloads, so no finite maximum) are reported as not converged.
     """
     columns = [TERM_COLUMN.get(t, t) for t in terms]
-    patterns = covariate_patterns(design, columns, y=y).persist()
+    patterns = sized(covariate_patterns(design, columns, y=y)).persist()
     try:
         k = len(columns)
         beta = np.zeros(k)

@@ -32,6 +32,7 @@ from exposurelab.models.glm import RESULT_SCHEMA, Z95, covariate_patterns, fit_l
 from exposurelab.session import checkpoint_dir
 
 MAX_DENSE_LEVELS = 5000
+ROWS_PER_PARTITION = 20_000
 
 
 @dataclass(frozen=True)
@@ -103,7 +104,16 @@ def _safe_inv(m: np.ndarray) -> np.ndarray:
     return np.linalg.inv(m + 1e-10 * np.eye(m.shape[-1]))
 
 
-def fit_mixed(
+def fit_mixed(design: DataFrame, *args, **kwargs) -> "MixedFit":
+    """Fit a logistic mixed model (see the module docstring); shuffles are sized to the data."""
+    from exposurelab.session import shuffle_partitions
+
+    spark = design.sparkSession
+    with shuffle_partitions(spark, max(1, spark.sparkContext.defaultParallelism)):
+        return _fit_mixed(design, *args, **kwargs)
+
+
+def _fit_mixed(
     design: DataFrame,
     fixed_terms: tuple[str, ...],
     term_columns: dict[str, str],
@@ -129,6 +139,13 @@ def fit_mixed(
     zcols = sorted(set(item.z) | set(provider.z if provider else ()) | set(crossed.z if crossed else ()))
     pattern_cols = list(dict.fromkeys(xcols + [term_columns.get(c, c) for c in zcols]))
     patterns = covariate_patterns(rows, pattern_cols, keys=keys, y=y).checkpoint(eager=True)
+    # Partition count follows the data (about ROWS_PER_PARTITION patterns per task, at most a few
+    # tasks per core); patterns are hash-partitioned by item once, so each iteration's join and
+    # per-item sums reuse that layout and only the small item-effect table moves.
+    n_rows = patterns.count()
+    n_parts = max(1, min(spark.sparkContext.defaultParallelism * 4, math.ceil(n_rows / ROWS_PER_PARTITION)))
+    spark.conf.set("spark.sql.shuffle.partitions", str(n_parts))
+    patterns = patterns.repartition(n_parts, item.column).checkpoint(eager=True)
 
     levels = []
     if provider:
@@ -150,7 +167,7 @@ def fit_mixed(
 
     bcols = [f"_b{k}" for k in range(qi)]
     b_table = (
-        patterns.select(item.column).distinct()
+        patterns.select(item.column).dropDuplicates()
         .select(item.column, *[F.lit(0.0).alias(c) for c in bcols], *[F.lit(0.0).alias(f"_v{k}") for k in range(qi)])
         .checkpoint(eager=True)
     )

@@ -50,10 +50,15 @@ def study_bounds(cfg: StudyConfig) -> tuple[F.Column, F.Column]:
     return lit_ts(lo), plus_days(lit_ts(hi), cfg.horizon_days)
 
 
-def events_in_windows(events: DataFrame, items: DataFrame, cfg: StudyConfig, dedupe: bool = True, columns=None) -> DataFrame:
+def window_side(items: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Item windows ready to join: broadcast when their size is proven small."""
+    return broadcast_if_small(item_windows(items, cfg))
+
+
+def events_in_windows(events: DataFrame, items: DataFrame, cfg: StudyConfig, dedupe: bool = True, columns=None, windows: DataFrame | None = None) -> DataFrame:
     """Events of enrolled items whose second lies in the item's window, with a `sec` column.
 
-    `items` holds (guid, date_published). The item side is broadcast when its size is proven
+    `items` holds (guid, date_published); `windows` may pass a prepared window_side. The item side is broadcast when its size is proven
     small, so the event log is never shuffled by item (where one hot item would land in one
     task); beyond the bound the join shuffles and adaptive execution splits the hot partition.
     Deduplication of redelivered copies happens after the window filter, on far fewer rows.
@@ -65,7 +70,7 @@ def events_in_windows(events: DataFrame, items: DataFrame, cfg: StudyConfig, ded
         cols.append("event_id")
     ev = events.where(F.col("guid").isNotNull() & (F.col("ts") >= lo) & (F.col("ts") < hi)).select(*cols)
     ev = ev.withColumn("sec", to_second(F.col("ts")))
-    win = broadcast_if_small(item_windows(items, cfg))
+    win = windows if windows is not None else window_side(items, cfg)
     joined = ev.join(win, "guid", "inner").where((F.col("sec") >= F.col("win_start")) & (F.col("sec") < F.col("win_end")))
     if dedupe:
         joined = joined.dropDuplicates(["event_id"])

@@ -25,8 +25,10 @@ def _stitched_touches(windowed: DataFrame, pairs: DataFrame, by_kind: bool) -> D
     stitched = visitor_firsts.join(pairs.select(*keys, "user_id"), keys, "left").select(
         "kind", "guid", F.coalesce("user_id", "visitor_id").alias("participant_id"), "coi_shown", "earliest"
     )
-    account_only = ev.where(F.col("visitor_id").isNull() & F.col("user_id").isNotNull() & F.col("coi_shown").isNotNull()).select(
-        "kind", "guid", F.col("user_id").alias("participant_id"), "coi_shown", F.col("sec").alias("earliest")
+    account_only = (
+        ev.where(F.col("visitor_id").isNull() & F.col("user_id").isNotNull() & F.col("coi_shown").isNotNull())
+        .groupBy("kind", "guid", F.col("user_id").alias("participant_id"), "coi_shown")
+        .agg(F.min("sec").alias("earliest"))
     )
     return stitched.unionByName(account_only)
 
@@ -48,6 +50,19 @@ def first_touch(windowed: DataFrame, idmap: DataFrame, shared: bool = False) ->
     return touches.groupBy("kind", "guid", "participant_id", "coi_shown").agg(F.min("earliest").alias("earliest"))
 
 
+def stitched_pairs(windowed: DataFrame, idmap: DataFrame, shared: bool = False) -> DataFrame:
+    """view_download_pairs straight from stitched touches, skipping the per-kind grouping.
+
+    The touches are repartitioned once by (guid, participant_id): that layout serves the
+    pairing here and, downstream, the author anti-join and the earliest-arm window, which all
+    key on (guid, participant_id) — one shuffle instead of three. Touches are already reduced
+    to first touches per visitor or account, so no map-side combine is lost.
+    """
+    pairs = shared_pairs(idmap) if shared else idmap
+    touches = _stitched_touches(windowed, pairs, by_kind=not shared).repartition("guid", "participant_id")
+    return view_download_pairs(touches)
+
+
 def view_download_pairs(first_touches: DataFrame) -> DataFrame:
     """First view and first download of each (guid, participant_id, coi_shown) side by side.
 

@@ -46,17 +46,22 @@ class Study:
         return catalog.item_contributors(t.preprint, t.preprint_contributor, t.guid_registry, self.cfg)
 
     # Events inside item windows.
+    @cached_property
+    def windows(self) -> DataFrame:
+        """Item windows, size-checked once for broadcast and shared by every event join."""
+        return events.window_side(self.eligible_items, self.cfg)
+
     @cached_property
     def windowed_events(self) -> DataFrame:
         """In-window events, one row per event_id (for counts)."""
-        return events.events_in_windows(self.tables.metric_events, self.eligible_items, self.cfg, dedupe=True)
+        return events.events_in_windows(self.tables.metric_events, self.eligible_items, self.cfg, dedupe=True, windows=self.windows)
 
     @cached_property
     def windowed_touches(self) -> DataFrame:
         """In-window events with copies left in (for minimums, where copies cannot matter)."""
         return events.events_in_windows(
             self.tables.metric_events, self.eligible_items, self.cfg, dedupe=False,
-            columns=("kind", "guid", "ts", "visitor_id", "user_id", "coi_shown"),
+            columns=("kind", "guid", "ts", "visitor_id", "user_id", "coi_shown"), windows=self.windows,
         )
 
     @cached_property
@@ -68,7 +73,7 @@ class Study:
 
     @cached_property
     def view_download_pairs(self) -> DataFrame:
-        return identity.view_download_pairs(self.first_touch())
+        return identity.stitched_pairs(self.windowed_touches, self.identity_map)
 
     @cached_property
     def retained_exposures(self) -> DataFrame:

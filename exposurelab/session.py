@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 
@@ -61,3 +62,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for tables written between stages."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+@contextlib.contextmanager
+def shuffle_partitions(spark: SparkSession, n: int):
+    """Use `n` shuffle partitions inside the block (restored afterwards).
+
+    Iterative fits shuffle the same small tables every pass; sizing those shuffles to the data
+    avoids hundreds of empty tasks per pass.
+    """
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(int(n)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)

@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from exposurelab.session import configure
 from exposurelab.sources.schemas import SCHEMAS
 
 
@@ -24,6 +25,8 @@ class Tables:
     """Lazy handles to the raw tables under one folder."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
+        # All instants are UTC; day and hour buckets must not depend on the machine's zone.
+        configure(spark)
         self.spark = spark
         self.base_dir = base_dir
 
