@@ -204,8 +204,7 @@ def exposure_table(retained: DataFrame, horizon: DataFrame, windowed: DataFrame,
 def model_frame(exposures: DataFrame, cfg: StudyConfig) -> DataFrame:
     """Single-viewer exposures with the published flag and the centred download total.
 
-    Participants with exactly one exposure row are kept. The mean is a scalar subquery over the
-    kept rows, computed once and folded into the projection (no cross join, no one-partition window).
+    Participants with exactly one exposure row are kept; the covariate is centred on their mean.
     """
     n = F.count(F.lit(1)).over(Window.partitionBy("participant_id"))
     kept = exposures.withColumn("_n", n).where(F.col("_n") == 1).select(
@@ -214,10 +213,14 @@ def model_frame(exposures: DataFrame, cfg: StudyConfig) -> DataFrame:
         "download", "cum_downloads",
         (F.col("cum_downloads") / F.lit(cfg.covariate_scale)).alias("_scaled"),
     )
-    mean = kept.select(F.avg("_scaled")).scalar()
-    return kept.select(
+    # The mean is a one-row aggregate of the same rows, joined back on a constant key (a
+    # broadcast of exactly one row). Both branches share their exchanges, so the pipeline under
+    # `kept` runs once.
+    mean = kept.agg(F.avg("_scaled").alias("_mean")).withColumn("_one", F.lit(1))
+    centred = kept.withColumn("_one", F.lit(1)).join(F.broadcast(mean), "_one")
+    return centred.select(
         "guid", "participant_id", "pp_provider", "coi_shown", "has_coi", "pp_published", "download", "cum_downloads",
-        (F.col("_scaled") - mean).alias("download_scaled_mean"),
+        (F.col("_scaled") - F.col("_mean")).alias("download_scaled_mean"),
     )
 
 
