@@ -228,5 +228,6 @@ def exposures_per_participant(exposures: DataFrame) -> DataFrame:
     """How many participants have 1, 2, ... exposure rows, with their percentage (half-even, 2 places)."""
     per = exposures.groupBy("participant_id").agg(F.count(F.lit(1)).alias("n_rows"))
     dist = per.groupBy("n_rows").agg(F.count(F.lit(1)).alias("participants"))
-    total = per.select(F.count(F.lit(1))).scalar()
+    # One row per distinct count: the total is a window over that short table.
+    total = F.sum("participants").over(Window.partitionBy(F.lit(1)))
     return dist.select("n_rows", "participants", F.bround(F.lit(100.0) * F.col("participants") / total, 2).alias("percent"))

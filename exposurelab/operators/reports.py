@@ -46,11 +46,15 @@ def arm_balance(exposures: DataFrame) -> DataFrame:
         .groupBy("coi_shown", "participant_id").agg(F.lit(1).alias("_x"))
         .groupBy("coi_shown").agg(F.count(F.lit(1)).alias("participants"))
     )
-    total = per_arm.select(F.sum("participants")).scalar()
+    # per_arm has one row per arm, so the totals are a window over at most three rows.
+    everyone = Window.partitionBy(F.lit(1))
+    total = F.sum("participants").over(everyone)
     expected = total / F.lit(2.0)
-    chi = per_arm.select(F.sum((F.col("participants") - expected) ** 2 / expected)).scalar()
-    return per_arm.select(
-        "coi_shown", "participants", (F.col("participants") / total).cast("double").alias("share"), chi.cast("double").alias("chi_square")
+    with_share = per_arm.select("coi_shown", "participants", total.alias("_t"), expected.alias("_e"))
+    chi = F.sum((F.col("participants") - F.col("_e")) ** 2 / F.col("_e")).over(everyone)
+    return with_share.select(
+        "coi_shown", "participants", (F.col("participants") / F.col("_t")).cast("double").alias("share"),
+        chi.cast("double").alias("chi_square"),
     )
 
 
