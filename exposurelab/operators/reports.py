@@ -58,12 +58,28 @@ def arm_balance(exposures: DataFrame) -> DataFrame:
     )
 
 
-def approx_unique_visitors(events: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct visitor ids per item and UTC day (HyperLogLog++, mergeable map-side)."""
+def approx_unique_visitors(events: DataFrame, relative_error: float | None = None) -> DataFrame:
+    """Distinct visitor ids per item and UTC day, for dashboards over the whole log.
+
+    By default the count is exact, by two aggregations: distinct (item, day, visitor) triples
+    (deduplicated map-side, shuffled on all three keys, so a heavily visited item-day spreads
+    over many tasks), then a count per (item, day), combined map-side. A HyperLogLog++ sketch
+    that meets the dashboards' error budget (5%, and within one visitor below 100) needs 2^14
+    registers, about 12 KB per group in every map task, more than the raw ids of almost every
+    (item, day) group; it shuffles more bytes than the exact count and runs several times
+    slower. Pass `relative_error` to use the sketch (approx_count_distinct) where a looser budget
+    and a few very large groups make it pay.
+    """
+    rows = events.where(F.col("guid").isNotNull() & F.col("visitor_id").isNotNull()).select(
+        "guid", F.to_date("ts").alias("day"), "visitor_id"
+    )
+    if relative_error is not None:
+        return rows.groupBy("guid", "day").agg(
+            F.approx_count_distinct("visitor_id", rsd=relative_error).cast("double").alias("visitors")
+        )
     return (
-        events.where(F.col("guid").isNotNull() & F.col("visitor_id").isNotNull())
-        .groupBy("guid", F.to_date("ts").alias("day"))
-        .agg(F.approx_count_distinct("visitor_id", rsd=relative_error).cast("double").alias("visitors"))
+        rows.groupBy("guid", "day", "visitor_id").agg(F.lit(1).alias("_x"))
+        .groupBy("guid", "day").agg(F.count(F.lit(1)).cast("double").alias("visitors"))
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exposurelab.config import DEFAULT, StudyConfig
 from exposurelab.operators import catalog, events, exposure, histograms, identity
+from exposurelab.session import checkpoint_dir
 from exposurelab.sources.tables import Tables
 
 
@@ -30,6 +31,18 @@ class Study:
     def spark(self) -> SparkSession:
         return self.tables.spark
 
+    def _frozen(self, df: DataFrame) -> DataFrame:
+        """`df` computed once and saved in the shared checkpoint folder.
+
+        Used for tables that later steps read more than once (the exposure rows are both the
+        probes of the download-total lookup and the rows it is joined back to; every report,
+        the model frame and its covariate mean read the exposure table). Without it each use
+        re-runs the event pipeline, since pruned branches do not share exchanges. The saved copy
+        also cuts lineage, so a lost executor re-reads files instead of re-running the study.
+        """
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     # Database extracts.
     @cached_property
     def eligible_item_history(self) -> DataFrame:
@@ -77,7 +90,7 @@ class Study:
 
     @cached_property
     def retained_exposures(self) -> DataFrame:
-        return exposure.retained_exposures(self.view_download_pairs, self.item_contributors, self.cfg.denylist)
+        return self._frozen(exposure.retained_exposures(self.view_download_pairs, self.item_contributors, self.cfg.denylist))
 
     @cached_property
     def attribute_at_horizon(self) -> DataFrame:
@@ -88,7 +101,7 @@ class Study:
 
     @cached_property
     def exposures(self) -> DataFrame:
-        return self.exposure_table()
+        return self._frozen(self.exposure_table())
 
     @cached_property
     def model_frame(self) -> DataFrame:

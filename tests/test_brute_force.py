@@ -167,6 +167,23 @@ def test_approx_unique_visitors_within_bounds(spark, src, duck):
         assert abs(got[k] - n) <= (1 if n < 100 else 0.05 * n)
 
 
+def test_unique_visitor_sketch_within_bounds(spark, src, duck):
+    from exposurelab.operators.reports import approx_unique_visitors
+
+    exact = {
+        (g, d): n
+        for g, d, n in duck.execute(
+            "SELECT guid, CAST(ts AS DATE), count(DISTINCT visitor_id) FROM metric_events "
+            "WHERE guid IS NOT NULL AND visitor_id IS NOT NULL GROUP BY ALL"
+        ).fetchall()
+    }
+    sketch = approx_unique_visitors(Tables(spark, src).metric_events, relative_error=0.01)
+    got = {(r.guid, r.day): r.visitors for r in sketch.collect()}
+    assert set(got) == set(exact)
+    for k, n in exact.items():
+        assert abs(got[k] - n) <= (1 if n < 100 else 0.05 * n)
+
+
 def test_approx_quantiles_within_rank_bounds(spark):
     src = data_dir("sf0.01")
     times = collections.defaultdict(list)
