@@ -189,8 +189,10 @@ def exposure_table(retained: DataFrame, horizon: DataFrame, windowed: DataFrame,
     view's own second included), or strictly before it with strict=True.
     """
     rows = retained.join(horizon, "guid", "inner")
+    # Probes come from the retained rows alone: a probe of an item without a horizon row finds
+    # no partner below, and the horizon plan is not run a second time for the lookup.
     totals = downloads_up_to(
-        rows.select("guid", F.col("earliest_view").alias("t")), download_seconds(windowed), strict=strict
+        retained.select("guid", F.col("earliest_view").alias("t")), download_seconds(windowed), strict=strict
     ).withColumnRenamed("t", "earliest_view")
     return rows.join(totals, ["guid", "earliest_view"], "left").select(
         *EXPOSURE_COLUMNS, *ITEM_COLUMNS, F.coalesce("total", F.lit(0)).cast("bigint").alias("cum_downloads")

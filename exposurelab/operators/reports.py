@@ -92,7 +92,11 @@ def approx_time_to_download_quantiles(times: DataFrame, accuracy: int = 10000) -
 
 
 def participant_item_sequences(first_touches: DataFrame) -> DataFrame:
-    """Items each participant viewed, in order of first view (ties by item id)."""
+    """Items each participant viewed, in order of first view (ties by item id).
+
+    Each item enters a participant's list once (after the per-item minimum), so a list is
+    bounded by the number of eligible items, however many events a heavy participant has.
+    """
     per_item = (
         first_touches.where(F.col("kind") == "view")
         .groupBy("participant_id", "guid")
