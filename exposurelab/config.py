@@ -59,5 +59,10 @@ class StudyConfig:
     def year(self) -> int:
         return self.experiment_start.year
 
+    @property
+    def window_seconds(self) -> int:
+        """Length of an item's observation window in seconds."""
+        return self.horizon_days * 86400
+
 
 DEFAULT = StudyConfig()

@@ -97,7 +97,10 @@ class Study:
         return exposure.attribute_at_horizon(self.eligible_item_history, self.cfg)
 
     def exposure_table(self, strict: bool = False) -> DataFrame:
-        return exposure.exposure_table(self.retained_exposures, self.attribute_at_horizon, self.windowed_events, strict=strict)
+        return exposure.exposure_table(
+            self.retained_exposures, self.attribute_at_horizon, self.windowed_events, strict=strict,
+            window_seconds=self.cfg.window_seconds,
+        )
 
     @cached_property
     def exposures(self) -> DataFrame:

@@ -81,7 +81,7 @@ class StudyRun:
             lambda: exposure.retained_exposures(identity.view_download_pairs(touches), contributors, cfg.denylist),
         )
         horizon = self.stage("attribute_at_horizon", lambda: exposure.attribute_at_horizon(history, cfg))
-        exposures = self.stage("exposure_table", lambda: exposure.exposure_table(retained, horizon, windowed), "exposure_table")
+        exposures = self.stage("exposure_table", lambda: exposure.exposure_table(retained, horizon, windowed, window_seconds=cfg.window_seconds), "exposure_table")
         counts = self.stage("submission_counts", lambda: catalog.submission_counts(t.preprint, t.preprint_provider, cfg), "submission_counts")
         self.stage("abandonment_shift", lambda: guardrails.abandonment_shift(counts, cfg.year), "abandonment_shift")
         self.stage("year_over_year_shift", lambda: guardrails.year_over_year_shift(counts, cfg.year), "year_over_year_shift")

@@ -257,3 +257,34 @@ def test_snapshot_copies_rows(spark, src):
     from exposurelab.sources.snapshot import read_snapshot_table
 
     assert spark_rows(read_snapshot_table(spark, lake, "preprint")) == spark_rows(t.preprint)
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_download_totals_per_item_and_hour_split_agree(spark, strict):
+    import datetime as dt
+
+    from exposurelab.operators.exposure import downloads_up_to
+
+    base = dt.datetime(2020, 4, 22, 10, 0, 0)
+
+    def at(seconds):
+        return base + dt.timedelta(seconds=seconds)
+
+    # Counts in several hours, a probe on a count's own second, a probe before any count, a
+    # repeated probe, and an item with probes but no downloads.
+    counts = spark.createDataFrame(
+        [("a", at(5), 2), ("a", at(3600), 1), ("a", at(3605), 4), ("a", at(7300), 1), ("b", at(10), 3)],
+        "guid STRING, sec TIMESTAMP, n BIGINT",
+    )
+    probes = spark.createDataFrame(
+        [("a", at(0)), ("a", at(5)), ("a", at(3605)), ("a", at(3605)), ("a", at(9000)), ("b", at(10)), ("c", at(1))],
+        "guid STRING, t TIMESTAMP",
+    )
+    rows = [tuple(r) for r in counts.collect()]
+    want = set()
+    for g, t in {tuple(r) for r in probes.collect()}:
+        want.add((g, t, sum(n for cg, s, n in rows if cg == g and (s < t if strict else s <= t))))
+    per_item = {tuple(r) for r in downloads_up_to(probes, counts, strict=strict, window_seconds=14 * 86400).collect()}
+    by_hour = {tuple(r) for r in downloads_up_to(probes, counts, strict=strict).collect()}
+    assert {(g, t, n or 0) for g, t, n in per_item} == want
+    assert {(g, t, n or 0) for g, t, n in by_hour} == want
