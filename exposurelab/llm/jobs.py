@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exposurelab.llm import decontaminate, mixing, quality, sharding, simhash
+from exposurelab.llm import decontaminate, mixing, neighbours, quality, sharding, simhash, tokens, toxicity
 from exposurelab.llm.common import id_bucket, read
 
 
@@ -53,3 +53,21 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = quality.with_score(documents, model)
     predicted = (F.col("score") >= quality.REJECT_BELOW).cast("int")
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vector id."""
+    return neighbours.nearest(read(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Position, length and checksum of each document's token ids, read back from the written shards."""
+    return tokens.read_back(tokens.token_shards(read(spark, base_dir, "documents"), tokens.tokenizer_file()))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from two thirds of the labelled ids; the rest are marked held out."""
+    documents, held_out = read(spark, base_dir, "documents"), id_bucket("doc_id", 3) == 1
+    scored = toxicity.with_toxicity(documents, toxicity.learn(documents, read(spark, base_dir, "labels").where(~held_out)))
+    predicted = (F.col("toxicity") >= toxicity.TOXIC_FROM).cast("int")
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"), predicted.alias("predicted"))

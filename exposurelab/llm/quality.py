@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exposurelab.llm.common import saved
+from exposurelab.llm.common import labelled_rows, saved
 
 # Labelled rows used for fitting, about; scoring covers every document.
 LABELLED_ROWS = 40_000
@@ -105,19 +105,6 @@ def isotonic(outputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nd
     return x / n, y / n
 
 
-def labelled_rows(documents: DataFrame, labels: DataFrame, label: str, rows: int = LABELLED_ROWS) -> DataFrame:
-    """(text, label, part) for about `rows` of the labelled documents, chosen and split by a hash of the id.
-
-    A document labelled more than once counts once, with its larger label.
-    """
-    once = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(label).cast("double").alias("label"))
-    total = max(once.count(), 1)
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    chosen = once.where(place < int(1_000_000 * min(1.0, rows / total)) + 1).withColumn("part", place % 5)
-    # At most about `rows` short rows, so every task can hold them.
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label", "part")
-
-
 def fit(documents: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS, seed: int = 7) -> QualityModel:
     """Fit on the labelled documents given; `labels` has doc_id and quality (0 or 1).
 
