@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exposurelab.llm import decontaminate, mixing, neighbours, quality, sharding, simhash, tokens, toxicity
+from exposurelab.llm import decontaminate, mixing, neighbours, quality, sharding, simhash, surrogates, tokens, toxicity
 from exposurelab.llm.common import id_bucket, read
 
 
@@ -71,3 +71,8 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = toxicity.with_toxicity(documents, toxicity.learn(documents, read(spark, base_dir, "labels").where(~held_out)))
     predicted = (F.col("toxicity") >= toxicity.TOXIC_FROM).cast("int")
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"), predicted.alias("predicted"))
+
+
+def documents_with_surrogates(spark: SparkSession, base_dir: str, key: str = "surrogates") -> DataFrame:
+    """Every document with its personal data replaced, and the number of mentions replaced."""
+    return surrogates.with_surrogates(read(spark, base_dir, "documents"), key).select("doc_id", "text", "replaced")
