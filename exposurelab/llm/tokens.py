@@ -24,7 +24,7 @@ from exposurelab.llm.common import saved
 SHARD_TOKENS = 1_000_000
 END_ID = 0
 # Distinct pieces of text whose ids a task remembers before it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 # The tokenizer never joins text across a space that is followed by a word, so pieces cut there encode alone.
 _CUT = re.compile(r"(?= \S)")
 # Where this is absent, every space is such a place, and a plain split is several times faster.
