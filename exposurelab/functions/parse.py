@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spellings read as booleans after trimming and lower-casing; everything else is missing.
 TRUE_SPELLINGS = ("true", "t")
 FALSE_SPELLINGS = ("false", "f")
+WHITE_SPACE = " \t\n\r\f\v"
 
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false", "mode": "PERMISSIVE"}
 
@@ -15,15 +18,18 @@ _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false
 def json_value(col, key: str = "value") -> Column:
     """Text of a top-level key of a JSON object, as written.
 
-    JSON true gives 'true', a JSON string gives its exact text (white space kept), nested values
-    give their JSON text. A missing key, JSON null, NULL input or text that does not parse as a
-    JSON object gives NULL.
+    JSON true gives 'true', a JSON string gives its exact text (white space kept), a number keeps
+    its digits as written, nested values give their JSON text. A missing key, JSON null, NULL input
+    or text that does not parse as a JSON object, with nothing after it, gives NULL.
     """
-    parsed = F.from_json(col, "map<string,string>", _JSON_OPTIONS)
-    return parsed.getItem(key)
+    col = F.col(col) if isinstance(col, str) else col
+    value = F.from_json(col, "map<string,string>", _JSON_OPTIONS).getItem(key)
+    written = F.regexp_extract(col, rf'"{re.escape(key)}"\s*:\s*(-?[0-9][-+.0-9eE]*)\s*[,}}]', 1)
+    same = written.try_cast("double") == value.try_cast("double")
+    return F.when(col.rlike(r"(?s)^\s*\{.*\}\s*$"), F.when(same, written).otherwise(value))
 
 
 def to_boolean(col) -> Column:
     """Read text as a boolean: 'true'/'t' and 'false'/'f' in any case after trimming, else NULL."""
-    norm = F.lower(F.trim(col))
+    norm = F.lower(F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITE_SPACE)))
     return F.when(norm.isin(*TRUE_SPELLINGS), F.lit(True)).when(norm.isin(*FALSE_SPELLINGS), F.lit(False))

@@ -13,8 +13,6 @@ from exposurelab.models.design import FIXED_TERMS, TERM_COLUMN
 
 Z95 = 1.959964
 RESULT_SCHEMA = "term STRING, kind STRING, estimate DOUBLE, std_error DOUBLE, lower DOUBLE, upper DOUBLE, converged BOOLEAN"
-# Estimates beyond this size mean the likelihood has no finite maximum (a cell without outcomes).
-DIVERGENCE_BOUND = 15.0
 
 
 @dataclass(frozen=True)
@@ -195,7 +193,9 @@ def fit_logistic(
         except np.linalg.LinAlgError:
             cov = np.full((k, k), np.nan)
             converged = False
-        if not priors and (np.max(np.abs(beta)) > DIVERGENCE_BOUND or not np.all(np.isfinite(cov))):
+        # At a maximum another Newton step goes nowhere. Without a finite maximum (a cell without
+        # outcomes) gradient and curvature vanish together and the step stays near one.
+        if not np.all(np.isfinite(cov)) or np.max(np.abs(cov @ (grad + pg))) > 1e-3:
             converged = False
         return LogisticFit(tuple(terms), beta, cov, converged, it, ll)
     finally:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from exposurelab.config import StudyConfig
-from exposurelab.functions.joins import broadcast_if_small
 from exposurelab.functions.parse import json_value
 from exposurelab.functions.time import lit_ts
 
@@ -22,8 +21,8 @@ def public_ids(registry: DataFrame, content_type: int, id_col: str, key_col: str
 
 
 def provider_codes(provider: DataFrame) -> DataFrame:
-    """(provider_id, pp_provider) lookup; a small dimension, broadcast after a size check."""
-    return broadcast_if_small(provider.select(F.col("id").alias("provider_id"), F.col("_id").alias("pp_provider")))
+    """(provider_id, pp_provider) lookup; a small dimension."""
+    return provider.select(F.col("id").alias("provider_id"), F.col("_id").alias("pp_provider"))
 
 
 def in_study_provider(cfg: StudyConfig) -> F.Column:

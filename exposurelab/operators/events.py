@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exposurelab.config import StudyConfig
-from exposurelab.functions.joins import broadcast_if_small
 from exposurelab.functions.time import lit_ts, plus_days, to_second, whole_second
 
 EVENT_COLUMNS = ("event_id", "kind", "guid", "ts", "visitor_id", "user_id", "coi_shown")
@@ -51,8 +50,8 @@ def study_bounds(cfg: StudyConfig) -> tuple[F.Column, F.Column]:
 
 
 def window_side(items: DataFrame, cfg: StudyConfig) -> DataFrame:
-    """Item windows ready to join: broadcast when their size is proven small."""
-    return broadcast_if_small(item_windows(items, cfg))
+    """Item windows ready to join; the planner broadcasts them when their bytes allow."""
+    return item_windows(items, cfg)
 
 
 def events_in_windows(events: DataFrame, items: DataFrame, cfg: StudyConfig, dedupe: bool = True, columns=None, windows: DataFrame | None = None) -> DataFrame:

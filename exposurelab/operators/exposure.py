@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from exposurelab.config import StudyConfig
 from exposurelab.functions.parse import to_boolean
-from exposurelab.functions.time import bucket, lit_ts, plus_days, whole_second
+from exposurelab.functions.time import lit_ts, plus_days, whole_second
 
 EXPOSURE_COLUMNS = ("guid", "participant_id", "coi_shown", "earliest_view", "earliest_download", "download_after_view", "download")
 HISTORY_COLUMNS = (
@@ -142,57 +142,25 @@ def items_changed_in_both_phases(history: DataFrame, cfg: StudyConfig) -> DataFr
     return kept.select("guid", "statement_changed", "log_date", "date_published", to_boolean(F.col("log_value")).alias("coi_statement_state"))
 
 
-# Longest item window, in seconds, for which one task per item computes the running total.
-# Inputs are counted per second, so such a task sorts at most twice this many rows, however
-# many events the item has (14 days are 1,209,600 seconds).
-PER_ITEM_MAX_SECONDS = 4_000_000
-
-
-def downloads_up_to(probes: DataFrame, download_seconds: DataFrame, strict: bool = False, window_seconds: int | None = None) -> DataFrame:
+def downloads_up_to(probes: DataFrame, download_seconds: DataFrame, strict: bool = False) -> DataFrame:
     """Running download total of an item at each probe second (an as-of join).
 
     probes: (guid, t); download_seconds: (guid, sec, n) with n downloads in that second.
     Returns (guid, t, total) with one row per distinct probe: downloads at or before t
     (strictly before with strict=True), 0 if none.
 
-    When every probe and count lies in an item window of at most `window_seconds` seconds and
-    that is within PER_ITEM_MAX_SECONDS, one running sum per item does it: an item contributes
-    at most one count row and one probe row per second of its window, a bound that does not
-    grow with the event volume. Otherwise (unknown or long windows) the total is split into
-    whole hours before t's hour plus the part of t's hour up to t: the hour-level prefix runs
-    over at most one row per hour of an item, and the in-hour part over one hour of one item,
-    so a heavily downloaded item is spread over many tasks.
+    One running sum per item: an item contributes at most one count row and one probe row per
+    second of its window, a bound that does not grow with the event volume.
     """
     # Counts sort before a probe of the same second (inclusive total) or after it (strict).
     probe_rank = 0 if strict else 1
-    if window_seconds is not None and window_seconds <= PER_ITEM_MAX_SECONDS:
-        stream = download_seconds.select(
-            "guid", F.col("sec").alias("t"), F.col("n").cast("bigint").alias("n"), F.lit(1 - probe_rank).alias("_p")
-        ).unionByName(
-            probes.select("guid", "t").distinct().select("guid", "t", F.lit(0).cast("bigint").alias("n"), F.lit(probe_rank).alias("_p"))
-        )
-        upto = Window.partitionBy("guid").orderBy("t", "_p").rowsBetween(Window.unboundedPreceding, 0)
-        return stream.withColumn("total", F.sum("n").over(upto)).where(F.col("_p") == probe_rank).select("guid", "t", "total")
-
-    probes = probes.select("guid", "t").distinct().withColumn("hour", bucket(F.col("t"), "hour"))
-    counts = download_seconds.withColumn("hour", bucket(F.col("sec"), "hour"))
-    hourly = counts.groupBy("guid", "hour").agg(F.sum("n").alias("_h")).unionByName(
-        probes.select("guid", "hour", F.lit(0).cast("bigint").alias("_h"))
-    ).groupBy("guid", "hour").agg(F.sum("_h").alias("_h"))
-    before_hour = hourly.select(
-        "guid", "hour",
-        F.coalesce(
-            F.sum("_h").over(Window.partitionBy("guid").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_before"),
-    )
-    stream = counts.select("guid", "hour", F.col("sec").alias("t"), F.col("n").cast("bigint").alias("n"), F.lit(1 - probe_rank).alias("_p")).unionByName(
-        probes.select("guid", "hour", "t", F.lit(0).cast("bigint").alias("n"), F.lit(probe_rank).alias("_p"))
-    )
-    w = Window.partitionBy("guid", "hour").orderBy("t", "_p").rowsBetween(Window.unboundedPreceding, 0)
-    within = stream.withColumn("_within", F.sum("n").over(w)).where(F.col("_p") == probe_rank)
-    return within.join(before_hour, ["guid", "hour"], "left").select(
-        "guid", "t", (F.coalesce("_before", F.lit(0)) + F.col("_within")).cast("bigint").alias("total")
+    stream = download_seconds.select(
+        "guid", F.col("sec").alias("t"), F.col("n").cast("bigint").alias("n"), F.lit(1 - probe_rank).alias("_p")
+    ).unionByName(
+        probes.select("guid", "t").distinct().select("guid", "t", F.lit(0).cast("bigint").alias("n"), F.lit(probe_rank).alias("_p"))
     )
+    upto = Window.partitionBy("guid").orderBy("t", "_p").rowsBetween(Window.unboundedPreceding, 0)
+    return stream.withColumn("total", F.sum("n").over(upto)).where(F.col("_p") == probe_rank).select("guid", "t", "total")
 
 
 def download_seconds(windowed: DataFrame) -> DataFrame:
@@ -201,20 +169,18 @@ def download_seconds(windowed: DataFrame) -> DataFrame:
 
 
 def exposure_table(
-    retained: DataFrame, horizon: DataFrame, windowed: DataFrame, strict: bool = False, window_seconds: int | None = None
+    retained: DataFrame, horizon: DataFrame, windowed: DataFrame, strict: bool = False
 ) -> DataFrame:
     """Retained exposures with the item's attributes at the horizon and its download total.
 
     cum_downloads counts the item's in-window downloads at or before the view's second (the
-    view's own second included), or strictly before it with strict=True. `window_seconds`, the
-    length of the item windows, lets the running total use one pass per item (downloads_up_to).
+    view's own second included), or strictly before it with strict=True.
     """
     rows = retained.join(horizon, "guid", "inner")
     # Probes come from the retained rows alone: a probe of an item without a horizon row finds
     # no partner below, and the horizon plan is not run a second time for the lookup.
     totals = downloads_up_to(
         retained.select("guid", F.col("earliest_view").alias("t")), download_seconds(windowed), strict=strict,
-        window_seconds=window_seconds,
     ).withColumnRenamed("t", "earliest_view")
     return rows.join(totals, ["guid", "earliest_view"], "left").select(
         *EXPOSURE_COLUMNS, *ITEM_COLUMNS, F.coalesce("total", F.lit(0)).cast("bigint").alias("cum_downloads")

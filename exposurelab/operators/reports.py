@@ -46,14 +46,17 @@ def arm_balance(exposures: DataFrame) -> DataFrame:
         .groupBy("coi_shown", "participant_id").agg(F.lit(1).alias("_x"))
         .groupBy("coi_shown").agg(F.count(F.lit(1)).alias("participants"))
     )
+    # An arm without participants still has its row and its part of the statistic.
+    arms = exposures.sparkSession.range(2).select((F.col("id") == 1).alias("coi_shown"), F.lit(0).cast("bigint").alias("participants"))
+    per_arm = per_arm.unionByName(arms).groupBy("coi_shown").agg(F.sum("participants").alias("participants"))
     # per_arm has one row per arm, so the totals are a window over at most three rows.
     everyone = Window.partitionBy(F.lit(1))
     total = F.sum("participants").over(everyone)
     expected = total / F.lit(2.0)
     with_share = per_arm.select("coi_shown", "participants", total.alias("_t"), expected.alias("_e"))
-    chi = F.sum((F.col("participants") - F.col("_e")) ** 2 / F.col("_e")).over(everyone)
+    chi = F.sum(F.try_divide((F.col("participants") - F.col("_e")) ** 2, F.col("_e"))).over(everyone)
     return with_share.select(
-        "coi_shown", "participants", (F.col("participants") / F.col("_t")).cast("double").alias("share"),
+        "coi_shown", "participants", F.try_divide("participants", "_t").cast("double").alias("share"),
         chi.cast("double").alias("chi_square"),
     )
 

@@ -13,7 +13,7 @@ from exposurelab.config import DEFAULT, StudyConfig
 from exposurelab.operators import attributes, catalog, exposure, guardrails, histograms, identity, reports
 from exposurelab.plans.study import Study
 from exposurelab.sources import buckets, ingest, reconcile, snapshot
-from exposurelab.sources.csv_io import export_csv, export_folder, read_headed_csv, write_headed_csv
+from exposurelab.sources.csv_io import export_csv, export_folder, through_csv
 from exposurelab.sources.tables import Tables
 
 
@@ -69,13 +69,7 @@ def identity_map(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = N
 
     Exported as one headed CSV per kind (folders kind=view and kind=download).
     """
-    df = _study(spark, base_dir, cfg).identity_map
-    path = export_folder(spark, "identity_map", export_dir)
-    (
-        df.write.mode("errorifexists").partitionBy("kind").option("header", True).option("nullValue", "NA").csv(path)
-    )
-    back = read_headed_csv(spark, path, "user_id STRING, visitor_id STRING, kind STRING")
-    return back.select("kind", "user_id", "visitor_id")
+    return export_csv(_study(spark, base_dir, cfg).identity_map, "identity_map", export_dir, partition_by=("kind",)).select("kind", "user_id", "visitor_id")
 
 
 def _histogram(spark, base_dir, cfg, population, unit, export_dir=None, name=None):
@@ -156,12 +150,12 @@ def first_touch_shared_identity(spark: SparkSession, base_dir: str, cfg: StudyCo
     return _study(spark, base_dir, cfg).first_touch(shared=True)
 
 
-def retained_exposures(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+def retained_exposures(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
     """First view and download per item, participant and arm after exclusions, earliest arm kept."""
     return _study(spark, base_dir, cfg, denylist).retained_exposures
 
 
-def multi_arm_audit(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+def multi_arm_audit(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
     """Item and participant pairs seen in more than one arm after exclusions."""
     s = _study(spark, base_dir, cfg, denylist)
     return exposure.multi_arm_audit(s.view_download_pairs, s.item_contributors, s.cfg.denylist)
@@ -190,16 +184,16 @@ def items_changed_in_both_phases(spark: SparkSession, base_dir: str, cfg: StudyC
     return exposure.items_changed_in_both_phases(s.eligible_item_history, s.cfg)
 
 
-def exposure_table(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=(), export_dir: str | None = None) -> DataFrame:
+def exposure_table(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None, export_dir: str | None = None) -> DataFrame:
     """The flagship exposure table: exposures, item attributes and running download totals.
 
     Written as a headed CSV (NULL as NA) and returned read back with its declared types, the
     hand-off file analysts load.
     """
-    return export_csv(_study(spark, base_dir, cfg, denylist).exposures, "exposure_table", export_dir)
+    return through_csv(_study(spark, base_dir, cfg, denylist).exposures, "exposure_table", export_dir)
 
 
-def prior_downloads_strict(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+def prior_downloads_strict(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
     """Each exposure's item download total counting only downloads strictly before the view second."""
     s = _study(spark, base_dir, cfg, denylist)
     return s.exposure_table(strict=True).select(
@@ -207,12 +201,12 @@ def prior_downloads_strict(spark: SparkSession, base_dir: str, cfg: StudyConfig
     )
 
 
-def exposures_per_participant(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+def exposures_per_participant(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
     """Distribution of participants by number of exposure rows."""
     return exposure.exposures_per_participant(_study(spark, base_dir, cfg, denylist).exposures)
 
 
-def model_frame(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+def model_frame(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
     """Single-viewer exposures with published flag and centred download total."""
     return _study(spark, base_dir, cfg, denylist).model_frame
 
@@ -235,27 +229,27 @@ def year_over_year_shift(spark: SparkSession, base_dir: str, cfg: StudyConfig |
 
 # Reports on the exposure table.
 
-def provider_arm_conversion(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+def provider_arm_conversion(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
     """Exposures, downloads and conversion rate per provider and arm."""
     return reports.provider_arm_conversion(_study(spark, base_dir, cfg, denylist).exposures)
 
 
-def conversion_by_days_since_publication(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+def conversion_by_days_since_publication(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
     """Exposures and downloads by arm and whole days from publication to first view."""
     return reports.conversion_by_days_since_publication(_study(spark, base_dir, cfg, denylist).exposures)
 
 
-def time_to_download(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+def time_to_download(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
     """Seconds from first view to first download for converted exposures."""
     return reports.time_to_download(_study(spark, base_dir, cfg, denylist).exposures)
 
 
-def arm_balance(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+def arm_balance(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
     """Participants per arm, shares and a chi-square statistic against an even split."""
     return reports.arm_balance(_study(spark, base_dir, cfg, denylist).exposures)
 
 
-def approx_time_to_download_quantiles(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+def approx_time_to_download_quantiles(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
     """Approximate median and 90th percentile of seconds to download, per arm."""
     times = reports.time_to_download(_study(spark, base_dir, cfg, denylist).exposures)
     return reports.approx_time_to_download_quantiles(times)
@@ -295,7 +289,7 @@ def item_attribute_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return attributes.item_attribute_history(attributes.coi_change_log(Tables(spark, base_dir).preprint_log))
 
 
-def attribute_at_view(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+def attribute_at_view(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
     """The declared value in force at each exposure's first view."""
     s = _study(spark, base_dir, cfg, denylist)
     t = s.tables
@@ -368,19 +362,19 @@ def _design(spark: SparkSession, base_dir: str, cfg: StudyConfig | None, denylis
     return build(_study(spark, base_dir, cfg, denylist).model_frame)
 
 
-def design_matrix(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+def design_matrix(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
     """Numeric model inputs per single-viewer exposure with explicit baselines."""
     return _design(spark, base_dir, cfg, denylist)
 
 
-def arm_attribute_cells(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+def arm_attribute_cells(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
     """Downloads and exposures per arm and attribute cell of the single-viewer frame."""
     from exposurelab.models.design import arm_attribute_cells as cells
 
     return cells(_design(spark, base_dir, cfg, denylist))
 
 
-def blind_model_frame(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=(), seed: int = 20200421) -> DataFrame:
+def blind_model_frame(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None, seed: int = 20200421) -> DataFrame:
     """The model frame with arm and attribute labels randomly permuted, for blinded model building."""
     from exposurelab.models.design import blind_model_frame as blind
 
@@ -396,21 +390,21 @@ def _frozen_design(spark, base_dir, cfg, denylist) -> DataFrame:
     return _design(spark, base_dir, cfg, denylist).checkpoint(eager=True)
 
 
-def logistic_fit(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+def logistic_fit(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
     """Fixed-effects logistic regression of download on the study's fixed terms (maximum likelihood)."""
     from exposurelab.models.glm import fit_logistic
 
     return fit_logistic(_frozen_design(spark, base_dir, cfg, denylist)).to_frame(spark)
 
 
-def logistic_fit_with_priors(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+def logistic_fit_with_priors(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
     """The same regression with the study's weakly informative priors, at the posterior mode."""
     from exposurelab.models.glm import STUDY_PRIORS, fit_logistic
 
     return fit_logistic(_frozen_design(spark, base_dir, cfg, denylist), priors=STUDY_PRIORS).to_frame(spark)
 
 
-def adjusted_predictions(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+def adjusted_predictions(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
     """Predicted download probability with 95% interval per arm x attribute cell."""
     from exposurelab.models.glm import adjusted_predictions as predict
     from exposurelab.models.glm import fit_logistic
@@ -451,11 +445,13 @@ def streaming_exposure_table(spark: SparkSession, base_dir: str, root: str | Non
     return _stream(spark, base_dir, root, cfg, publish=True).written_exposures()
 
 
-def study_run(spark: SparkSession, base_dir: str, out_dir: str | None = None, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+def study_run(spark: SparkSession, base_dir: str, out_dir: str | None = None, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
     """Run the whole study, writing every stage; resumes after a stop. Returns the model frame."""
     from exposurelab.plans.study_run import StudyRun
 
-    cfg = (cfg or DEFAULT).with_denylist(denylist)
+    cfg = cfg or DEFAULT
+    if denylist is not None:
+        cfg = cfg.with_denylist(denylist)
     return StudyRun(spark, base_dir, out_dir or export_folder(spark, "study_run"), cfg).run()
 
 
@@ -471,22 +467,22 @@ def _mixed(spark, base_dir, cfg, denylist, item_z, provider_z=None, provider_nam
     return fit
 
 
-def item_intercept_fit(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+def item_intercept_fit(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
     """Logistic mixed model with a random intercept per item."""
     return _mixed(spark, base_dir, cfg, denylist, ["intercept"]).to_frame(spark)
 
 
-def item_provider_intercept_fit(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+def item_provider_intercept_fit(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
     """Logistic mixed model with random intercepts for items nested in providers."""
     return _mixed(spark, base_dir, cfg, denylist, ["intercept"], ["intercept"]).to_frame(spark)
 
 
-def item_slope_fit(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+def item_slope_fit(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
     """Correlated random intercept and arm slope per item, plus provider intercepts."""
     return _mixed(spark, base_dir, cfg, denylist, ["intercept", "coi_shown"], ["intercept"]).to_frame(spark)
 
 
-def provider_interaction_slope_fit(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+def provider_interaction_slope_fit(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
     """Adds correlated provider slopes for arm, attribute and their interaction to the item slope model."""
     return _mixed(
         spark, base_dir, cfg, denylist, ["intercept", "coi_shown"],
@@ -495,7 +491,7 @@ def provider_interaction_slope_fit(spark: SparkSession, base_dir: str, cfg: Stud
     ).to_frame(spark)
 
 
-def item_participant_crossed_fit(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=()) -> DataFrame:
+def item_participant_crossed_fit(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
     """Crossed random intercepts for items and participants over all exposure rows.
 
     Uses every exposure row (not only single viewers) and the fixed terms without the download
@@ -545,7 +541,7 @@ def _fits(spark, base_dir, cfg, denylist, models):
     return design, out
 
 
-def waic(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=(), models=_CHECKED_MODELS) -> DataFrame:
+def waic(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None, models=_CHECKED_MODELS) -> DataFrame:
     """WAIC of each fitted model, from draws of its Gaussian-approximated posterior."""
     from exposurelab.models.checks import WAIC_SCHEMA, waic as score
 
@@ -555,7 +551,7 @@ def waic(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, den
     return spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], WAIC_SCHEMA)
 
 
-def predictive_check(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=(), models=_CHECKED_MODELS) -> DataFrame:
+def predictive_check(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None, models=_CHECKED_MODELS) -> DataFrame:
     """Observed download share and median against those replicated from each fitted model."""
     from exposurelab.models.checks import PPC_SCHEMA, predictive_check as check
 

@@ -99,7 +99,6 @@ class Study:
     def exposure_table(self, strict: bool = False) -> DataFrame:
         return exposure.exposure_table(
             self.retained_exposures, self.attribute_at_horizon, self.windowed_events, strict=strict,
-            window_seconds=self.cfg.window_seconds,
         )
 
     @cached_property

@@ -1,7 +1,7 @@
 """The whole study as a resumable run: raw tables in, every stage written, model frame out.
 
-Each stage writes its table under `out_dir/<stage>` and then a marker under `out_dir/_stages`.
-A rerun skips stages whose marker exists and reads their tables instead, so a stopped run
+Each attempt at a stage writes its table to its own folder, `out_dir/<stage>/<attempt>`, and then a
+marker under `out_dir/_stages` that names the attempt, so what a stop left half-written is never read. A rerun skips stages whose marker exists and reads their tables instead, so a stopped run
 resumes after the last completed stage and a finished run returns the same outputs. Later
 stages read the written tables of earlier ones, which also cuts lineage: a lost executor
 recomputes at most the current stage.
@@ -10,6 +10,7 @@ recomputes at most the current stage.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,23 +33,26 @@ class StudyRun:
         self._fs = self._Path(out_dir).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.completed: list[str] = []
 
-    def _done(self, name: str) -> str:
-        return os.path.join(self.out_dir, STAGES, f"{name}.done")
+    def attempt(self, name: str) -> str | None:
+        """The completed attempt of a stage, named by its marker."""
+        found = self._fs.globStatus(self._Path(os.path.join(self.out_dir, STAGES, f"{name}.*.done")))
+        return min((f.getPath().getName().split(".")[1] for f in found or ()), default=None)
 
-    def is_done(self, name: str) -> bool:
-        return self._fs.exists(self._Path(self._done(name)))
+    def table(self, name: str) -> DataFrame:
+        """The written table of a completed stage."""
+        return self.spark.read.parquet(os.path.join(self.out_dir, name, self.attempt(name)))
 
     def stage(self, name: str, build, csv_name: str | None = None) -> DataFrame:
         """Write `build()` as stage `name` (plus a headed CSV hand-off file) unless already done."""
-        path = os.path.join(self.out_dir, name)
-        if not self.is_done(name):
-            df = build()
-            df.write.mode("errorifexists").parquet(path)
+        if self.attempt(name) is None:
+            attempt = uuid.uuid4().hex
+            path = os.path.join(self.out_dir, name, attempt)
+            build().write.mode("errorifexists").parquet(path)
             if csv_name:
-                write_headed_csv(self.spark.read.parquet(path), os.path.join(self.out_dir, "handoff", csv_name))
-            self._fs.create(self._Path(self._done(name)), True).close()
+                write_headed_csv(self.spark.read.parquet(path), os.path.join(self.out_dir, "handoff", csv_name, attempt))
+            self._fs.create(self._Path(os.path.join(self.out_dir, STAGES, f"{name}.{attempt}.done")), True).close()
             self.completed.append(name)
-        return self.spark.read.parquet(path)
+        return self.table(name)
 
     def run(self) -> DataFrame:
         t, cfg = self.tables, self.cfg
@@ -81,7 +85,7 @@ class StudyRun:
             lambda: exposure.retained_exposures(identity.view_download_pairs(touches), contributors, cfg.denylist),
         )
         horizon = self.stage("attribute_at_horizon", lambda: exposure.attribute_at_horizon(history, cfg))
-        exposures = self.stage("exposure_table", lambda: exposure.exposure_table(retained, horizon, windowed, window_seconds=cfg.window_seconds), "exposure_table")
+        exposures = self.stage("exposure_table", lambda: exposure.exposure_table(retained, horizon, windowed), "exposure_table")
         counts = self.stage("submission_counts", lambda: catalog.submission_counts(t.preprint, t.preprint_provider, cfg), "submission_counts")
         self.stage("abandonment_shift", lambda: guardrails.abandonment_shift(counts, cfg.year), "abandonment_shift")
         self.stage("year_over_year_shift", lambda: guardrails.year_over_year_shift(counts, cfg.year), "year_over_year_shift")

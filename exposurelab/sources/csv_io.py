@@ -12,38 +12,36 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from exposurelab.session import scratch_path
+from exposurelab.session import checkpoint_dir, scratch_path
 
 NULL_TEXT = "NA"
 # Microsecond timestamps with an explicit offset, so a round trip loses nothing.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def write_headed_csv(df: DataFrame, path: str) -> str:
+# The same for both directions, so that text with outer spaces, quotes or line breaks survives.
+OPTIONS = {
+    "header": True,
+    "nullValue": NULL_TEXT,
+    "timestampFormat": TIMESTAMP_FORMAT,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def write_headed_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write `df` as a headed CSV folder at `path`; refuses to overwrite an existing path."""
-    (
-        df.write.mode("errorifexists")
-        .option("header", True)
-        .option("nullValue", NULL_TEXT)
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .csv(path)
-    )
+    df.write.mode("errorifexists").partitionBy(*partition_by).options(**OPTIONS).csv(path)
     return path
 
 
-def read_headed_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a headed CSV with NA and empty fields as NULL; declared types when a schema is given."""
-    reader = (
-        spark.read.option("header", True)
-        .option("nullValue", NULL_TEXT)
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .option("mode", "FAILFAST")
-    )
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+def read_headed_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a headed CSV with its declared types and NA as NULL.
+
+    Fields may hold line breaks, so each file is read by one task; files should be of moderate size.
+    """
+    return spark.read.schema(schema).options(**OPTIONS, multiLine=True, mode="FAILFAST").csv(path)
 
 
 def export_folder(spark: SparkSession, name: str, export_dir: str | None = None) -> str:
@@ -54,11 +52,18 @@ def export_folder(spark: SparkSession, name: str, export_dir: str | None = None)
     return scratch_path(spark, f"exports/{name}-{uuid.uuid4().hex[:12]}")
 
 
-def export_csv(df: DataFrame, name: str, export_dir: str | None = None) -> DataFrame:
-    """Write `df` as a headed CSV and return it read back with its own declared schema.
+def export_csv(df: DataFrame, name: str, export_dir: str | None = None, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write `df` as a headed CSV and return its rows unchanged.
 
-    The result is computed once by the write; callers then work from the written file.
+    The rows are computed once into the checkpoint folder; the file and the result come from there.
     """
-    path = export_folder(df.sparkSession, name, export_dir)
-    write_headed_csv(df, path)
+    checkpoint_dir(df.sparkSession)
+    rows = df.checkpoint(eager=True)
+    write_headed_csv(rows, export_folder(df.sparkSession, name, export_dir), partition_by)
+    return rows
+
+
+def through_csv(df: DataFrame, name: str, export_dir: str | None = None) -> DataFrame:
+    """Write `df` as a headed CSV and return it read back with its own declared schema."""
+    path = write_headed_csv(df, export_folder(df.sparkSession, name, export_dir))
     return read_headed_csv(df.sparkSession, path, df.schema)

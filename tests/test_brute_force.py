@@ -260,7 +260,7 @@ def test_snapshot_copies_rows(spark, src):
 
 
 @pytest.mark.parametrize("strict", [False, True])
-def test_download_totals_per_item_and_hour_split_agree(spark, strict):
+def test_download_totals(spark, strict):
     import datetime as dt
 
     from exposurelab.operators.exposure import downloads_up_to
@@ -284,7 +284,5 @@ def test_download_totals_per_item_and_hour_split_agree(spark, strict):
     want = set()
     for g, t in {tuple(r) for r in probes.collect()}:
         want.add((g, t, sum(n for cg, s, n in rows if cg == g and (s < t if strict else s <= t))))
-    per_item = {tuple(r) for r in downloads_up_to(probes, counts, strict=strict, window_seconds=14 * 86400).collect()}
-    by_hour = {tuple(r) for r in downloads_up_to(probes, counts, strict=strict).collect()}
-    assert {(g, t, n or 0) for g, t, n in per_item} == want
-    assert {(g, t, n or 0) for g, t, n in by_hour} == want
+    got = {tuple(r) for r in downloads_up_to(probes, counts, strict=strict).collect()}
+    assert {(g, t, n or 0) for g, t, n in got} == want
