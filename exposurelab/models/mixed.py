@@ -33,6 +33,7 @@ from exposurelab.session import checkpoint_dir
 
 MAX_DENSE_LEVELS = 5000
 ROWS_PER_PARTITION = 20_000
+NO_GROUP = "(none)"
 
 
 @dataclass(frozen=True)
@@ -133,9 +134,8 @@ def _fit_mixed(
     d = p + qp
     keys = [item.column] + ([provider.column] if provider else []) + ([crossed.column] if crossed else [])
     needed = [c for c in keys]
-    rows = design.where(F.col(needed[0]).isNotNull())
-    for c in needed[1:]:
-        rows = rows.where(F.col(c).isNotNull())
+    # Rows without a group stay in the fit; they share a level of their own.
+    rows = design.withColumns({c: F.coalesce(F.col(c), F.lit(NO_GROUP)) for c in needed})
     zcols = sorted(set(item.z) | set(provider.z if provider else ()) | set(crossed.z if crossed else ()))
     pattern_cols = list(dict.fromkeys(xcols + [term_columns.get(c, c) for c in zcols]))
     patterns = covariate_patterns(rows, pattern_cols, keys=keys, y=y).checkpoint(eager=True)
@@ -183,6 +183,7 @@ def _fit_mixed(
     it = 0
     ll_total = float("nan")
     history: list[np.ndarray] = []
+    objective, still = -math.inf, 0
     for it in range(1, max_iter + 1):
         data = patterns.join(b_table, item.column)
         if crossed:
@@ -263,6 +264,7 @@ def _fit_mixed(
         em_i = np.zeros((qi, qi))
         G = 0
         ll_total = 0.0
+        penalty = 0.0
         for row in parts:
             Sl = np.array(row["S"]).reshape(d, d)
             sl = np.array(row["s"])
@@ -277,12 +279,15 @@ def _fit_mixed(
             em_i += np.array(row["em"]).reshape(qi, qi)
             G += row["n"]
             ll_total += row["ll"]
+            penalty += row["quad"] + row["logdet"]
+        penalty += G * np.linalg.slogdet(sig_i + 1e-10 * np.eye(qi))[1]
         if provider:
             sp_inv = _safe_inv(sig_p)
             for k in range(P):
                 o = p + k * qp
                 S[o : o + qp, o : o + qp] += sp_inv
                 s[o : o + qp] -= sp_inv @ u[k]
+            penalty += float(np.einsum("ki,ij,kj->", u, sp_inv, u)) + np.linalg.slogdet(S[p:, p:])[1] + P * np.linalg.slogdet(sig_p + 1e-10 * np.eye(qp))[1]
         step = np.linalg.solve(S + 1e-10 * np.eye(dim), s)
         step = np.clip(step, -5, 5)
         dbeta = step[:p]
@@ -347,9 +352,15 @@ def _fit_mixed(
         sig_i, sig_p = _from_theta(theta, qi, qp)
         change = max(float(np.max(np.abs(step))), float(np.max(np.abs(theta - theta_old))))
         if crossed:
-            c_table, sig_c, dc = _crossed_step(patterns, b_table, c_table, crossed, item, provider, xcols, zi, zp, beta, u, levels, index, sig_c, y)
+            c_table, sig_c, dc, crossed_penalty = _crossed_step(patterns, b_table, c_table, crossed, item, provider, xcols, zi, zp, beta, u, levels, index, sig_c, y)
             change = max(change, dc)
-        if change < tol:
+            penalty += crossed_penalty
+        # A standard deviation on its way to zero shrinks ever more slowly; the fit is done when
+        # the approximate marginal log-likelihood stops improving.
+        value = ll_total - penalty / 2
+        still = still + 1 if abs(value - objective) < 100 * tol else 0
+        objective = value
+        if change < tol or still >= 3:
             converged = True
             break
 
@@ -443,5 +454,5 @@ def _crossed_step(patterns, b_table, c_table, crossed, item, provider, xcols, zi
     step = (F.col("_g") - F.lit(prec) * F.col("_c0")) / h
     step = F.greatest(F.lit(-5.0), F.least(F.lit(5.0), step))
     new = per.select(crossed.column, (F.col("_c0") + step).alias("_c0"), (F.lit(1.0) / h).alias("_v"), F.abs(step).alias("_d")).checkpoint(eager=True)
-    agg = new.agg(F.avg(F.col("_c0") ** 2 + F.col("_v")), F.max("_d")).first()
-    return new.select(crossed.column, "_c0"), np.array([[float(agg[0])]]), float(agg[1] or 0.0)
+    agg = new.agg(F.avg(F.col("_c0") ** 2 + F.col("_v")), F.max("_d"), F.sum(F.lit(prec) * F.col("_c0") ** 2 - F.log(F.lit(prec) * F.col("_v")))).first()
+    return new.select(crossed.column, "_c0"), np.array([[float(agg[0])]]), float(agg[1] or 0.0), float(agg[2] or 0.0)
