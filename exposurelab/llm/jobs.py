@@ -27,12 +27,15 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's shard and slot out of 40 shards of equal row counts along the metadata curve."""
-    placed = sharding.sharded(read(spark, base_dir, "documents"), shards=40)
     text = F.coalesce("text", F.lit(""))
-    return placed.select(
+    # Measured before ranking, so that the texts themselves are not shuffled.
+    measured = read(spark, base_dir, "documents").withColumns(
+        {"size": (F.octet_length(text) + 16).cast("long"), "text_crc32": F.crc32(text.cast("binary"))}
+    )
+    return sharding.sharded(measured, shards=40).select(
         "doc_id",
-        (F.octet_length(text) + 16).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",
