@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import re
 import struct
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +22,10 @@ from exposurelab.llm.common import saved
 
 SHARD_TOKENS = 1_000_000
 END_ID = 0
-# Distinct pieces of text whose ids a task remembers before it starts afresh.
-REMEMBERED = 300_000
+# Distinct pieces of text whose ids a task remembers before it keeps only those in recent use.
+REMEMBERED = 400_000
+# Pieces that the tokenizer reads as one string; each call and string has a cost of its own.
+JOINED = 200
 # The tokenizer never joins text across a space that is followed by a word, so pieces cut there encode alone.
 _CUT = re.compile(r"(?= \S)")
 # Where this is absent, every space is such a place, and a plain split is several times faster.
@@ -41,25 +42,45 @@ def pieces(text: str) -> list[str]:
 
 
 class Encoder:
-    """Encodes whole texts with a tokenizer file, each distinct piece between spaces once."""
+    """Encodes whole texts with a byte-level tokenizer file, each distinct piece between spaces once."""
 
     def __init__(self, path: str):
+        # A task has one core; the tokenizer's own threads would only add memory and waiting.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # Each character of a byte-level token stands for one byte of text.
+        vocabulary = self.tokenizer.get_vocab()
+        self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.widths[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, new: list[str]) -> None:
+        """Encode pieces joined into longer strings, and part their ids by the bytes they cover."""
+        # Only before a space and a word may a piece follow another one.
+        inner = [piece for piece in new if _CUT.match(piece)]
+        groups = [inner[k : k + JOINED] for k in range(0, len(inner), JOINED)]
+        groups += [[piece] for piece in new if not _CUT.match(piece)]
+        for k in range(0, len(groups), 50):
+            part = groups[k : k + 50]
+            for group, code in zip(part, self.tokenizer.encode_batch_fast(["".join(g) for g in part], add_special_tokens=False)):
+                ids = np.array(code.ids, np.uint32)
+                covered = np.cumsum([len(piece.encode()) for piece in group])
+                ends = (np.searchsorted(np.cumsum(self.widths[ids]), covered) + 1) * ids.itemsize
+                raw, start = ids.tobytes(), 0
+                for piece, end in zip(group, ends.tolist()):
+                    self.known[piece] = raw[start:end]
+                    start = end
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         cut = [pieces(t) for t in texts]
         used = set().union(*cut)
-        new = list(used.difference(self.known))
+        new = used.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(used)
-        for k in range(0, len(new), 5_000):
-            part = new[k : k + 5_000]
-            codes = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((piece, array("I", code.ids).tobytes()) for piece, code in zip(part, codes))
+            self.known = {piece: self.known[piece] for piece in used.difference(new)}
+        self._learn(list(new))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), dtype=np.uint32) for p in cut]
 
 
@@ -207,21 +228,27 @@ def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ids = WaveletMatrix(row.matrix).tokens()
             ends = np.cumsum(row.lengths)
             sums = [crc32(ids[b - n : b].tobytes()) for b, n in zip(ends, row.lengths)]
-            yield pd.DataFrame({"doc_id": pd.array(row.doc_ids, dtype="Int64"), "start": row.start + ends - row.lengths, "n_tokens": row.lengths, "ids_crc32": sums})
+            names = pd.array(row.doc_ids, dtype="Int64")
+            yield pd.DataFrame(
+                {"part": row.part, "number": row.number, "doc_id": names, "inside": ends - row.lengths, "n_tokens": row.lengths, "ids_crc32": sums}
+            )
 
 
 def read_back(shards: DataFrame) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) per document, decoded from the shards.
 
     start counts the ids of all documents before it. It is summed in two levels, parts and then
-    shards within a part, so that only one short row per part meets in one task.
+    shards within a part, so that only one short row per part meets in one task. Shards are decoded
+    where they are read; only the short rows of documents are joined with the sums.
     """
     parts = shards.groupBy("part").agg(F.sum("tokens").alias("total"))
     parts = parts.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("offset"))
-    inside = F.sum("tokens").over(Window.partitionBy("part").orderBy("number")) - F.col("tokens")
-    starts = shards.select("part", "number", inside.alias("inside")).join(parts, "part").select("part", "number", (F.col("offset") + F.col("inside")).alias("start"))
-    placed = shards.join(starts, ["part", "number"]).select("start", "doc_ids", "lengths", "matrix")
-    return placed.mapInPandas(_read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    before = F.sum("tokens").over(Window.partitionBy("part").orderBy("number")) - F.col("tokens")
+    starts = shards.select("part", "number", before.alias("before")).join(parts, "part").select("part", "number", (F.col("offset") + F.col("before")).alias("first"))
+    found = shards.select("part", "number", "doc_ids", "lengths", "matrix").mapInPandas(
+        _read, "part int, number int, doc_id long, inside long, n_tokens long, ids_crc32 long"
+    )
+    return found.join(starts, ["part", "number"]).select("doc_id", (F.col("first") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
