@@ -8,11 +8,14 @@ cross terms with the global parameters), so a large item is just a large partial
 A vectorised pass over the per-item sums then eliminates every item's block (a Schur
 complement, valid because items nest in providers) and emits per-provider partial sums. The
 driver solves the small system for beta and the provider effects; items then take their
-Newton step in another pass over the per-item sums. Covariances are updated from conditional
-modes plus conditional variances (a Laplace / EM step) until everything settles. Estimates
-are those of the Laplace approximation with beta at the joint mode, which is how the results
-are labelled; standard errors of beta come from the inverse curvature after eliminating all
-group effects.
+Newton step in another pass over the per-item sums.
+
+Beta and the covariances maximise the Laplace approximation of the marginal likelihood. Its
+log-determinant changes with every parameter through the curvature at the modes; that slope is
+the sum over rows of (third derivative) x (variance of the row's group effects) x (row's design),
+with the variances of the previous iteration. It shifts the gradient of beta, and the first
+moments in the update of the covariances. Standard errors of beta come from the inverse curvature
+after eliminating all group effects.
 
 A crossed factor (for example participants crossed with items) is updated in alternation:
 its levels take one-dimensional Newton steps with the other effects held fixed.
@@ -105,6 +108,26 @@ def _safe_inv(m: np.ndarray) -> np.ndarray:
     return np.linalg.inv(m + 1e-10 * np.eye(m.shape[-1]))
 
 
+def _power(m: np.ndarray, exponent: float) -> np.ndarray:
+    w, v = np.linalg.eigh((m + m.T) / 2)
+    return (v * np.clip(w, 1e-10, None) ** exponent) @ v.T
+
+
+def _next_covariance(sigma: np.ndarray, modes: np.ndarray, variances: np.ndarray, groups: int) -> np.ndarray:
+    """A covariance nearer to the one where modes + variances = groups x sigma.
+
+    In coordinates where sigma is the identity, the squared modes are compared with what the data
+    determine (groups minus the remaining variances). Their ratio moves far faster than the plain
+    average of both when groups are small or the variance is near zero; each step is bounded.
+    """
+    root, inverse = _power(sigma, 0.5), _power(sigma, -0.5)
+    known = groups * np.eye(len(sigma)) - inverse @ variances @ inverse
+    up, down = _power(known, 0.5), _power(known, -0.5)
+    ratio = down @ _power(up @ inverse @ modes @ inverse @ up, 0.5) @ down
+    w, v = np.linalg.eigh(ratio @ ratio)
+    return root @ (v * np.clip(w, 0.1, 10)) @ v.T @ root + 1e-8 * np.eye(len(sigma))
+
+
 def fit_mixed(design: DataFrame, *args, **kwargs) -> "MixedFit":
     """Fit a logistic mixed model (see the module docstring); shuffles are sized to the data."""
     from exposurelab.session import shuffle_partitions
@@ -166,9 +189,12 @@ def _fit_mixed(
     sig_c = np.eye(1) * 0.25 if crossed else None
 
     bcols = [f"_b{k}" for k in range(qi)]
+    # Joint variances of a row's provider and item effects, one upper triangle per item.
+    nr = qp + qi
+    vcols = [f"_V{i}_{j}" for i, j in _pairs(nr)]
     b_table = (
         patterns.select(item.column).dropDuplicates()
-        .select(item.column, *[F.lit(0.0).alias(c) for c in bcols], *[F.lit(0.0).alias(f"_v{k}") for k in range(qi)])
+        .select(item.column, *[F.lit(0.0).alias(c) for c in bcols], *[F.lit(0.0).alias(c) for c in [f"_v{k}" for k in range(qi)] + vcols])
         .checkpoint(eager=True)
     )
     c_table = None
@@ -203,12 +229,15 @@ def _fit_mixed(
         prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_eta")))
         w = F.col("_n") * prob * (F.lit(1.0) - prob)
         r = F.col("_s") - F.col("_n") * prob
-        data = data.withColumn("_w", w).withColumn("_r", r)
+        zr = zp + zi
+        spread = sum(F.col(f"_V{i}_{j}") * F.col(zr[i]) * F.col(zr[j]) * (1.0 if i == j else 2.0) for i, j in _pairs(nr))
+        data = data.withColumn("_w", w).withColumn("_r", r).withColumn("_t", w * (F.lit(1.0) - 2 * prob) * spread / 2)
         aggs = [F.sum(F.col("_w") * F.col(xt[a]) * F.col(xt[bb])).alias(f"W{a}_{bb}") for a, bb in _pairs(d)]
         aggs += [F.sum(F.col("_r") * F.col(xt[a])).alias(f"R{a}") for a in range(d)]
         aggs += [F.sum(F.col("_w") * F.col(zi[i]) * F.col(zi[j])).alias(f"A{i}_{j}") for i, j in _pairs(qi)]
         aggs += [F.sum(F.col("_r") * F.col(zi[i])).alias(f"C{i}") for i in range(qi)]
         aggs += [F.sum(F.col("_w") * F.col(zi[i]) * F.col(xt[a])).alias(f"B{i}_{a}") for i in range(qi) for a in range(d)]
+        aggs += [F.sum(F.col("_t") * F.col(c)).alias(f"T{a}") for a, c in enumerate(xt + zi)]
         aggs += [F.sum(F.col("_s") * F.col("_eta") - F.col("_n") * softplus(F.col("_eta"))).alias("LL")]
         aggs += [F.first(c).alias(c) for c in bcols]
         group_keys = [item.column] + ([provider.column] if provider else [])
@@ -234,34 +263,35 @@ def _fit_mixed(
                 BtHinv = np.einsum("gia,gij->gaj", B, Hinv)
                 S_loc = W - np.einsum("gaj,gjb->gab", BtHinv, B)
                 s_loc = R - np.einsum("gaj,gj->ga", BtHinv, g)
-                em = np.einsum("gi,gj->gij", bvec, bvec) + Hinv
+                T = pdf[[f"T{a}" for a in range(d + qi)]].to_numpy(float)
+                t_loc = T[:, :d] - np.einsum("gaj,gj->ga", BtHinv, T[:, d:])
                 quad = np.einsum("gi,ij,gj->g", bvec, sig_i_inv, bvec)
                 logdet = np.linalg.slogdet(H)[1]
                 provs = pdf[prov_col].to_numpy() if prov_col else np.zeros(len(pdf), dtype=object)
                 for lev in pd.unique(provs):
                     mask = provs == lev
                     k = index.get(lev, -1) if prov_col else -1
-                    cur = acc.setdefault(k, [np.zeros((d, d)), np.zeros(d), 0.0, np.zeros((qi, qi)), 0.0, 0.0, 0])
+                    cur = acc.setdefault(k, [np.zeros((d, d)), np.zeros(d), 0.0, np.zeros(d), 0.0, 0.0, 0])
                     cur[0] += S_loc[mask].sum(0)
                     cur[1] += s_loc[mask].sum(0)
                     cur[2] += float(pdf["LL"].to_numpy(float)[mask].sum())
-                    cur[3] += em[mask].sum(0)
+                    cur[3] += t_loc[mask].sum(0)
                     cur[4] += float(quad[mask].sum())
                     cur[5] += float(logdet[mask].sum())
                     cur[6] += int(mask.sum())
             rows = [
-                {"level": int(k), "S": v[0].ravel().tolist(), "s": v[1].tolist(), "ll": v[2], "em": v[3].ravel().tolist(),
+                {"level": int(k), "S": v[0].ravel().tolist(), "s": v[1].tolist(), "ll": v[2], "t": v[3].tolist(),
                  "quad": v[4], "logdet": v[5], "n": v[6]}
                 for k, v in acc.items()
             ]
-            yield pd.DataFrame(rows, columns=["level", "S", "s", "ll", "em", "quad", "logdet", "n"])
+            yield pd.DataFrame(rows, columns=["level", "S", "s", "ll", "t", "quad", "logdet", "n"])
 
-        part_schema = "level INT, S ARRAY<DOUBLE>, s ARRAY<DOUBLE>, ll DOUBLE, em ARRAY<DOUBLE>, quad DOUBLE, logdet DOUBLE, n BIGINT"
+        part_schema = "level INT, S ARRAY<DOUBLE>, s ARRAY<DOUBLE>, ll DOUBLE, t ARRAY<DOUBLE>, quad DOUBLE, logdet DOUBLE, n BIGINT"
         parts = stats.mapInPandas(schur, part_schema).collect()
 
         S = np.zeros((dim, dim))
         s = np.zeros(dim)
-        em_i = np.zeros((qi, qi))
+        t = np.zeros(dim)
         G = 0
         ll_total = 0.0
         penalty = 0.0
@@ -270,13 +300,14 @@ def _fit_mixed(
             sl = np.array(row["s"])
             S[:p, :p] += Sl[:p, :p]
             s[:p] += sl[:p]
+            t[:p] += row["t"][:p]
             if provider and row["level"] >= 0:
                 o = p + row["level"] * qp
                 S[:p, o : o + qp] += Sl[:p, p:]
                 S[o : o + qp, :p] += Sl[p:, :p]
                 S[o : o + qp, o : o + qp] += Sl[p:, p:]
                 s[o : o + qp] += sl[p:]
-            em_i += np.array(row["em"]).reshape(qi, qi)
+                t[o : o + qp] += row["t"][p:]
             G += row["n"]
             ll_total += row["ll"]
             penalty += row["quad"] + row["logdet"]
@@ -288,14 +319,19 @@ def _fit_mixed(
                 S[o : o + qp, o : o + qp] += sp_inv
                 s[o : o + qp] -= sp_inv @ u[k]
             penalty += float(np.einsum("ki,ij,kj->", u, sp_inv, u)) + np.linalg.slogdet(S[p:, p:])[1] + P * np.linalg.slogdet(sig_p + 1e-10 * np.eye(qp))[1]
-        step = np.linalg.solve(S + 1e-10 * np.eye(dim), s)
-        step = np.clip(step, -5, 5)
-        dbeta = step[:p]
-        du = step[p:].reshape(P, qp) if provider else np.zeros((0, 0))
+        # The log-determinant moves beta; the modes of the group effects follow without it.
+        dbeta = np.clip(np.linalg.solve(S + 1e-10 * np.eye(dim), s - t)[:p], -5, 5)
+        step, du, shift_u, var_u = dbeta, np.zeros((1, 0)), np.zeros((1, 0)), np.zeros((1, 0, 0))
+        if provider:
+            # Items nest in providers, so given beta each provider has a block of its own.
+            var_u = np.stack([np.linalg.inv(S[o : o + qp, o : o + qp]) for o in range(p, dim, qp)])
+            du = np.clip(np.einsum("kij,kj->ki", var_u, (s[p:] - S[p:, :p] @ dbeta).reshape(P, qp)), -5, 5)
+            shift_u = -np.einsum("kij,kj->ki", var_u, t[p:].reshape(P, qp))
+            step = np.concatenate([dbeta, du.ravel()])
 
         # Item steps, from the same per-item sums.
         def item_step(batches, p=p, d=d, qi=qi, qp=qp, sig_i_inv=sig_i_inv, index=index, prov_col=prov_col,
-                      dbeta=dbeta, du=du, key=item.column):
+                      dbeta=dbeta, du=du, shift_u=shift_u, var_u=var_u, key=item.column):
             for pdf in batches:
                 if pdf.empty:
                     continue
@@ -305,52 +341,56 @@ def _fit_mixed(
                 bvec = pdf[[f"_b{i}" for i in range(qi)]].to_numpy(float)
                 H = A + sig_i_inv[None]
                 g = C - bvec @ sig_i_inv.T
-                dg = np.tile(np.concatenate([dbeta, np.zeros(qp)]), (len(pdf), 1))
-                if prov_col:
-                    for n_, lev in enumerate(pdf[prov_col].to_numpy()):
-                        k = index.get(lev)
-                        if k is not None:
-                            dg[n_, p:] = du[k]
+                level = pdf[prov_col].map(index).to_numpy(int) if prov_col else np.zeros(len(pdf), int)
+                dg = np.hstack([np.tile(dbeta, (len(pdf), 1)), du[level]])
                 rhs = g - np.einsum("gia,ga->gi", B, dg)
                 db = np.clip(np.linalg.solve(H, rhs[..., None])[..., 0], -5, 5)
-                out = pd.DataFrame({key: pdf[key]})
                 hinv = np.linalg.inv(H)
-                for i in range(qi):
-                    out[f"_b{i}"] = bvec[:, i] + db[:, i]
-                for i in range(qi):
-                    out[f"_v{i}"] = hinv[:, i, i]
+                follow = -hinv @ B[:, :, p:]
+                joint = np.zeros((len(pdf), qp + qi, qp + qi))
+                joint[:, :qp, :qp] = var_u[level]
+                joint[:, qp:, :qp] = follow @ var_u[level]
+                joint[:, :qp, qp:] = joint[:, qp:, :qp].transpose(0, 2, 1)
+                joint[:, qp:, qp:] = hinv + joint[:, qp:, :qp] @ follow.transpose(0, 2, 1)
+                t_item = pdf[[f"T{a}" for a in range(d, d + qi)]].to_numpy(float)
+                shift = np.einsum("gij,gj->gi", follow, shift_u[level]) - np.einsum("gij,gj->gi", hinv, t_item)
+                new = bvec + db
+                cross = np.einsum("gi,gj->gij", new, shift)
+                moment = np.einsum("gi,gj->gij", new, new) + cross + cross.transpose(0, 2, 1)
+                columns = {key: pdf[key]}
+                columns |= {f"_b{i}": new[:, i] for i in range(qi)}
+                columns |= {f"_v{i}": hinv[:, i, i] for i in range(qi)}
+                columns |= {f"_V{i}_{j}": joint[:, i, j] for i, j in _pairs(qp + qi)}
+                columns |= {f"_m{i}_{j}": moment[:, i, j] for i, j in _pairs(qi)}
+                out = pd.DataFrame(columns)
                 yield out
 
-        b_schema = f"{item.column} STRING, " + ", ".join(f"_b{i} DOUBLE" for i in range(qi)) + ", " + ", ".join(
-            f"_v{i} DOUBLE" for i in range(qi)
-        )
+        mcols = [f"_m{i}_{j}" for i, j in _pairs(qi)]
+        b_schema = ", ".join([f"{item.column} STRING"] + [f"{c} DOUBLE" for c in bcols + [f"_v{i}" for i in range(qi)] + vcols + mcols])
         # The new item effects are written to the shared checkpoint folder: lineage stays one
         # iteration long and a lost executor never replays earlier iterations.
         new_b = stats.mapInPandas(item_step, b_schema).checkpoint(eager=True)
         stats.unpersist()
-        b_table = new_b
+        b_table = new_b.drop(*mcols)
         beta = beta + dbeta
         if provider:
             u = u + du
 
-        new_sig_i = em_i / max(G, 1) + 1e-8 * np.eye(qi)
+        sums = np.array(new_b.agg(*[F.sum(c) for c in mcols + vcols]).first(), float)
+        modes, variances = _sym(sums[: len(mcols)], qi), _sym(sums[len(mcols) :], nr)[qp:, qp:]
+        new_sig_i = _next_covariance(sig_i, modes, variances, G)
         new_sig_p = None
         if provider:
-            # Conditional covariance of provider effects given beta: inverse of their block.
-            Suu_inv = np.linalg.inv(S[p:, p:] + 1e-10 * np.eye(P * qp))
-            em_p = np.zeros((qp, qp))
-            for k in range(P):
-                o = k * qp
-                em_p += np.outer(u[k], u[k]) + Suu_inv[o : o + qp, o : o + qp]
-            new_sig_p = em_p / max(P, 1) + 1e-8 * np.eye(qp)
-        theta_old = _to_theta(sig_i, sig_p)
+            cross = u.T @ shift_u
+            new_sig_p = _next_covariance(sig_p, u.T @ u + cross + cross.T, var_u.sum(0), P)
+        old = [sig_i] + ([sig_p] if provider else [])
         theta = _to_theta(new_sig_i, new_sig_p)
         history.append(theta)
         if len(history) >= 3 and it % 3 == 0:
             theta = _aitken(history[-3], history[-2], history[-1])
             history.clear()
         sig_i, sig_p = _from_theta(theta, qi, qp)
-        change = max(float(np.max(np.abs(step))), float(np.max(np.abs(theta - theta_old))))
+        change = max(float(np.max(np.abs(step))), *[float(np.max(np.abs(a - b))) for a, b in zip(old, (sig_i, sig_p))])
         if crossed:
             c_table, sig_c, dc, crossed_penalty = _crossed_step(patterns, b_table, c_table, crossed, item, provider, xcols, zi, zp, beta, u, levels, index, sig_c, y)
             change = max(change, dc)
@@ -376,7 +416,7 @@ def _fit_mixed(
         groups["crossed"] = crossed
     return MixedFit(
         terms=tuple(fixed_terms), beta=beta, cov_beta=cov_full[:p, :p], covariances=covariances, groups=groups,
-        converged=converged, iterations=it, item_effects=b_table,
+        converged=converged, iterations=it, item_effects=b_table.drop(*vcols),
         provider_effects={lev: u[index[lev]] for lev in levels}, crossed_effects=c_table, log_likelihood=ll_total,
         provider_variances=provider_var,
     )
