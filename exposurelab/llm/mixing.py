@@ -3,7 +3,8 @@
 Every document gets a hash-random key. Sorting a source by that key and summing sizes along it
 tells which documents fit the source's budget; a budget above the source's size repeats whole
 passes first. The sums are computed in two levels (slices of the key range, then rows within a
-slice), so a source that holds most rows is still spread over many tasks.
+slice), so a source that holds most rows is still spread over many tasks. The sum is taken again
+over what lies behind the document that crossed the budget, until no document left out would fit.
 """
 
 from __future__ import annotations
@@ -16,8 +17,6 @@ from exposurelab.llm.common import WORD, saved
 # Slices of the key range within a source. One task sums one slice of one source.
 SLICES = 256
 MAX_PASSES = 3
-# Documents that may be added to a source to fill the budget left at its cut.
-FILLS = 3
 
 
 def word_count(text: str = "text") -> Column:
@@ -56,44 +55,72 @@ def with_key(documents: DataFrame) -> DataFrame:
     )
 
 
-def cuts(documents: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
-    """One row per source: its size, target, whole passes, the key up to which one more copy is taken, and keys of extra documents.
+def _crossings(units: DataFrame, sources: DataFrame) -> DataFrame:
+    """For each source the first key at which the running sum of its eligible units exceeds `left`, if any, and the sum before it."""
+    rows = units.join(sources, "part").where(_eligible(F.col("key"), F.col("size"), F.col("after"), F.col("most")))
+    rows = rows.withColumn("slice", F.shiftright("key", 56))
+    slices = rows.groupBy("part", "slice").agg(F.sum("size").alias("slice_size"), F.first("left").alias("left"))
+    slices = slices.withColumn("upto", F.sum("slice_size").over(Window.partitionBy("part").orderBy("slice")))
+    crossed = F.when(F.col("upto") > F.col("left"), F.struct("slice", (F.col("upto") - F.col("slice_size")).alias("before")))
+    ends = slices.groupBy("part").agg(F.max("upto").alias("all"), F.min(crossed).alias("at"))
+    upto = F.col("before") + F.sum("size").over(Window.partitionBy("part", "slice").orderBy("key"))
+    first = (
+        rows.join(ends.where("at IS NOT NULL").select("part", "at.*"), ["part", "slice"])
+        .withColumn("upto", upto)
+        .where(F.col("upto") > F.col("left"))
+        .groupBy("part").agg(F.min(F.struct("key", (F.col("upto") - F.col("size")).alias("used"))).alias("first"))
+    )
+    return ends.join(first, "part", "left").select("part", F.col("first.key").alias("crossing"), F.coalesce("first.used", "all").alias("used"))
+
+
+def _eligible(key: Column, size: Column, after: Column, most: Column) -> Column:
+    """Behind the key `after` and, where `most` is set, neither empty nor larger than that."""
+    return (after.isNull() | (key > after)) & (most.isNull() | ((size > 0) & (size <= most)))
 
-    The document that crosses the budget stays out. What is left of the budget is filled with
-    documents from behind the cut, each time the largest that fits.
+
+def cuts(units: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
+    """One row per source: its size, target, whole passes, and the ranges and single key of which one more copy is taken.
+
+    `units` holds a row (part, key, size) for each key. The first range ends at the unit that crosses
+    the budget. Each further one starts there and takes units up to half of what is left, so what
+    is left at least halves with every range, or all such units are taken. Then at most one larger
+    unit fits, and it is taken too.
     """
-    rows = saved(with_key(documents.select("doc_id", "text", "source")).select("_part", "_size", "_key"), "mix-sizes").toDF("part", "size", "key")
-    rows = rows.withColumn("slice", F.shiftright("key", 56))
-    slices = rows.groupBy("part", "slice").agg(F.sum("size").alias("slice_size"))
-    goals = targets(slices.groupBy("part").agg(F.sum("slice_size").alias("source_size")), max_passes)
+    goals = targets(units.groupBy("part").agg(F.sum("size").alias("source_size")), max_passes)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
-    goals = saved(goals.withColumn("passes", whole).withColumn("left", F.col("target") - F.col("passes") * F.col("source_size")), "mix-goals")
-    before = F.sum("slice_size").over(Window.partitionBy("part").orderBy("slice")) - F.col("slice_size")
-    running = (
-        rows.join(slices.select("part", "slice", before.alias("before")), ["part", "slice"])
-        .withColumn("upto", F.col("before") + F.sum("size").over(Window.partitionBy("part", "slice").orderBy("key")))
-        .groupBy("part", "slice", "upto").agg(F.max("key").alias("key"))
-        .join(goals.select("part", "left"), "part")
-        .where(F.col("upto") <= F.col("left"))
-        .groupBy("part").agg(F.max("key").alias("cut"), F.max("upto").alias("used"))
-    )
-    ends = goals.join(running, "part", "left").withColumn("left", F.col("left") - F.coalesce("used", F.lit(0)))
-    ends = saved(ends.drop("used").withColumn("extra", F.expr("array(CAST(NULL AS BIGINT))")), "mix-plan")
-    for _ in range(FILLS):
-        behind = F.col("cut").isNull() | (F.col("key") > F.col("cut"))
-        fits = F.col("size").between(1, F.col("left")) & ~F.coalesce(F.array_contains("extra", F.col("key")), F.lit(False))
-        best = rows.join(ends, "part").where(behind & fits).groupBy("part").agg(F.max(F.struct("size", "key")).alias("best"))
-        ends = ends.join(best, "part", "left").withColumn("left", F.col("left") - F.coalesce("best.size", F.lit(0)))
-        ends = saved(ends.withColumn("extra", F.array_append("extra", F.col("best.key"))).drop("best"), "mix-plan")
-    return ends.withColumn("extra", F.array_compact("extra")).drop("left")
+    goals = goals.withColumn("passes", whole).withColumn("left", F.col("target") - F.col("passes") * F.col("source_size"))
+    ends = saved(goals.select(
+        "*", F.lit(None).cast("long").alias("after"), F.lit(None).cast("double").alias("most"), F.lit(True).alias("open"),
+        F.array().cast("array<struct<after: bigint, before: bigint, most: double>>").alias("ranges"),
+    ), "mix-plan")
+    while not ends.where("open").isEmpty():
+        found = _crossings(units, ends.where("open").select("part", "left", "after", "most"))
+        left, crossed = F.col("left") - F.coalesce("used", F.lit(0)), F.col("crossing").isNotNull()
+        taken = F.struct("after", F.col("crossing").alias("before"), "most")
+        ends = saved(ends.join(found, "part", "left").select(
+            "part", "source_size", "target", "passes", left.alias("left"),
+            F.coalesce("crossing", "after").alias("after"),
+            F.when(crossed, left / 2).otherwise(F.col("most")).alias("most"),
+            (crossed & (left >= 1)).alias("open"),
+            F.when(F.col("open"), F.array_append("ranges", taken)).otherwise(F.col("ranges")).alias("ranges"),
+        ), "mix-plan")
+    fits = (F.col("key") > F.col("after")) & (F.col("size") > F.col("most")) & (F.col("size") <= F.col("left"))
+    last = units.join(ends, "part").where(fits).groupBy("part").agg(F.max(F.struct("size", "key"))["key"].alias("extra"))
+    return saved(ends.join(last, "part", "left").select("part", "source_size", "target", "passes", "ranges", "extra"), "mix-plan")
 
 
 def _planned(documents: DataFrame, max_passes: int) -> DataFrame:
     """Documents with `_plan`, their source's row of `cuts`, and `_copies`."""
-    plan = cuts(documents, max_passes)
+    sizes = with_key(documents.select("doc_id", "text", "source")).groupBy(F.col("_part").alias("part"), F.col("_key").alias("key"))
+    units = saved(sizes.agg(F.sum("_size").alias("size"), F.count("*").alias("rows")), "mix-sizes")
+    plan = cuts(units.drop("rows"), max_passes)
     rows = with_key(documents).join(plan.select(F.col("part").alias("_part"), F.struct(*plan.columns).alias("_plan")), "_part")
-    more = F.coalesce(F.col("_key") <= F.col("_plan.cut"), F.lit(False)) | F.array_contains("_plan.extra", F.col("_key"))
-    copies = F.col("_plan.passes") + F.when(more, 1).otherwise(0)
+    # Repeated rows are taken together or not at all, so their common size decides. They are few.
+    repeated = saved(units.where("rows > 1").select(F.col("part").alias("_part"), F.col("key").alias("_key"), F.col("size").alias("_common")), "mix-repeated")
+    rows = rows.join(repeated, ["_part", "_key"], "left")
+    key, size = F.col("_key"), F.coalesce("_common", "_size")
+    within = F.exists("_plan.ranges", lambda r: _eligible(key, size, r["after"], r["most"]) & (r["before"].isNull() | (key < r["before"])))
+    copies = F.col("_plan.passes") + F.when(within | F.coalesce(key == F.col("_plan.extra"), F.lit(False)), 1).otherwise(0)
     return rows.withColumn("_copies", F.least(copies, F.lit(max_passes)).cast("int"))
 
 
