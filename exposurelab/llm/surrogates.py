@@ -18,7 +18,7 @@ from exposurelab.llm.common import saved
 # Patterns by kind, in order of precedence. They start where a word may start and end where one ends.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,6}[A-Za-z]{2,24}",
-    "secret": r"AKIA[A-Z0-9]{16}|(?=[a-f]{0,63}[0-9])(?=[0-9]{0,63}[a-f])[0-9a-f]{16,64}",
+    "secret": r"AKIA[A-Z0-9]{16}|(?=[A-Fa-f]{0,63}[0-9])(?=[0-9]{0,63}[A-Fa-f])[0-9A-Fa-f]{16,64}",
     "address": r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}",
     "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-][0-9]{4}",
     "card": r"(?:[0-9]{4}[ -]?){3}[0-9]{4}",
