@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from exposurelab.llm.common import saved
 
+WOMAN = "(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа|Госпожа)"
+MAN = "(?:Mr|Herr|Monsieur|Señor|Sr|Г-н|Господин)"
 # Patterns by kind, in order of precedence. They start where a word may start and end where one ends.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,6}[A-Za-z]{2,24}",
@@ -22,13 +24,12 @@ PATTERNS = {
     "address": r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}",
     "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-][0-9]{4}",
     "card": r"(?:[0-9]{4}[ -]?){3}[0-9]{4}",
-    "woman": r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа|Госпожа)\.? \p{Lu}\p{L}{1,30}(?: \p{Lu}\p{L}{1,30})?",
-    "man": r"(?:Mr|Herr|Monsieur|Señor|Sr|Г-н|Господин)\.? \p{Lu}\p{L}{1,30}(?: \p{Lu}\p{L}{1,30})?",
+    "woman": WOMAN + r"\.? \p{Lu}\p{L}{1,30}(?: \p{Lu}\p{L}{1,30})?",
+    "man": MAN + r"\.? \p{Lu}\p{L}{1,30}(?: \p{Lu}\p{L}{1,30})?",
 }
 ANY = r"(?<![\p{L}\p{N}_])(?:" + "|".join(PATTERNS.values()) + r")(?![\p{L}\p{N}_])"
 # Something that every entity holds; texts without it skip the long pattern.
-HINT = r"[0-9@]|M(?:r|s|iss|me|adame|onsieur)|Frau|Herr|Se?ñ?o?ra? |Г"
-
+HINT = f"[0-9@]|AKIA|{WOMAN}|{MAN}"
 
 # Given names by gender and script, and syllables that surnames are built from.
 GIVEN = {
