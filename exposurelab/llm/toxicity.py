@@ -39,10 +39,12 @@ _QUOTES = "\"“”„«»"
 class Lexicon:
     """Terms with the share of documents they mark as toxic, and a cached automaton over them.
 
-    `terms` maps a word, or a stem ending in "*", to (share, edits allowed).
+    `terms` maps a word, or a stem ending in "*", to (share, edits allowed). `others` are words
+    near a term that are no misspellings of it.
     """
 
     terms: dict[str, tuple[float, int]]
+    others: frozenset[str] = frozenset()
     nodes: list[dict[str, int]] = field(default_factory=lambda: [{}], repr=False)
     ends: dict[int, str] = field(default_factory=dict, repr=False)
 
@@ -92,6 +94,8 @@ class Lexicon:
 
     def match(self, word: str) -> tuple[str, int] | None:
         """The nearest term within its allowed edits, and the number of edits."""
+        if word in self.others:
+            return None
         state = 0
         for c in word:
             step = state, c if c in self.letters else ""
@@ -200,7 +204,7 @@ def learn(documents: DataFrame, labels: DataFrame, rows: int = 40_000) -> Lexico
     Equal texts count once. Tokens are first counted in toxic documents, then the frequent ones in
     the others. A stem is kept instead of its words where it occurs in many more toxic documents
     than any one of them.
-    Misspellings of a term are accepted unless words that near occur in clean documents.
+    Misspellings of a term are accepted, except words that near which clean documents use too.
     """
     labelled = saved(labelled_rows(documents, labels, "toxic", rows).groupBy("text").agg(F.max("label").alias("label")), "toxicity-rows")
     sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
@@ -222,25 +226,27 @@ def learn(documents: DataFrame, labels: DataFrame, rows: int = 40_000) -> Lexico
     terms = {}
     for token in _cover(explained, telling, least):
         n, clean = telling[token]
-        edits = 0 if token.endswith(STEM) or len(token) < 5 else 1 if len(token) < 9 else 2
+        # Any ending may follow a stem, so it must be a letter longer.
+        letters = len(token) - 2 * token.endswith(STEM)
+        edits = 0 if letters < 5 else 1 if letters < 9 else 2
         terms[token] = (n + 1) / (n + clean + 1.1), edits
     lexicon = Lexicon(terms)
 
     def misspelt(words: set[str]) -> set[str]:
-        return {hit[0] for hit in map(lexicon.match, words) if hit and hit[1]}
+        return {word for word in words if (hit := lexicon.match(word)) and hit[1]}
 
-    for row in _count(labelled.where("label = 0"), misspelt).collect():
-        terms[row["token"]] = terms[row["token"]][0], 0
-    return Lexicon(terms)
+    # A misspelling that a few clean documents quote still stands mostly in toxic ones.
+    others = _count(labelled, misspelt).where("clean > 0 AND toxic < 4 * clean").select("token").collect()
+    return Lexicon(terms, frozenset(r["token"] for r in others))
 
 
 def with_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add `toxicity` (0 to 1) for every whole text; NULL and empty texts get 0. A column of that name is replaced."""
-    terms = lexicon.terms
+    terms, others = lexicon.terms, lexicon.others
 
     @F.pandas_udf("double")
     def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        scorer = Scorer(Lexicon(terms))
+        scorer = Scorer(Lexicon(terms, others))
         for texts in batches:
             yield pd.Series(np.fromiter((scorer.score(t) for t in texts), float, len(texts)))
 
