@@ -49,14 +49,15 @@ class Lexicon:
     ends: dict[int, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
+        # A stem ends in a node of its own, below that of the word with the same letters.
         for term in self.terms:
             at = 0
-            for c in term.removesuffix(STEM):
+            for c in term:
                 if c not in self.nodes[at]:
                     self.nodes[at][c] = len(self.nodes)
                     self.nodes.append({})
                 at = self.nodes[at][c]
-            self.ends[at] = min(term, self.ends.get(at, term))
+            self.ends[at] = term
         self.letters = {c for node in self.nodes for c in node}
         self.room = [0] * len(self.nodes)
         for at in range(len(self.nodes) - 1, -1, -1):
@@ -73,6 +74,8 @@ class Lexicon:
         def reach(node: int, edits: int) -> None:
             if edits <= self.room[node] and edits < reached.get(node, 99):
                 reached[node] = edits
+                if STEM in self.nodes[node]:
+                    reach(self.nodes[node][STEM], edits)
                 if state:
                     for child in self.nodes[node].values():
                         reach(child, edits + 1)
