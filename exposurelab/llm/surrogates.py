@@ -1,7 +1,8 @@
 """Replacing personal data by surrogates of the same kind and form.
 
 An entity's surrogate depends on the entity and a secret key alone, so every mention of it, in any
-document, gets the same one. Digits stay digits and letters stay letters of the same case;
+document and however it is written, gets the same one. A title with a surname means the first person
+of that surname whom the document names in full. Digits stay digits and letters stay letters of the same case;
 separators, country codes and top-level domains are kept, card numbers keep a valid check digit,
 and names keep their title's gender and their script. Two entities that would share a surrogate,
 or one that would get another's real value, are found by comparing all distinct entities and are
@@ -50,6 +51,47 @@ def kind_of(entity: Column) -> Column:
     return F.coalesce(*cases)
 
 
+def _country(phone: Column) -> Column:
+    """The digits of the country code, empty without one."""
+    return F.regexp_extract(phone, r"^\+([0-9]{1,3})[ .-]?(?:\([0-9]{2,4}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-][0-9]{4}$", 1)
+
+
+def _digits(text: Column) -> Column:
+    return F.regexp_replace(text, "[^0-9]", "")
+
+
+def identity(text: Column, kind: Column) -> Column:
+    """The kind and what all spellings of an entity share: no separators, case of addresses or title."""
+    plain = (
+        F.when(kind == "phone", F.concat(F.length(_country(text)).cast("string"), F.lit(":"), _digits(text)))
+        .when(kind == "card", _digits(text))
+        .when(kind.isin("woman", "man"), F.regexp_replace(text, r"^\S+ ", ""))
+        .otherwise(F.lower(text))
+    )
+    return F.concat(kind, F.lit(" "), plain)
+
+
+def _distinctive(who: Column) -> Column:
+    """The part of an identity that no other may share: of names the surname, as it may stand alone."""
+    return F.regexp_replace(who, r"^(woman|man) \S+ (?=\S)", "$1 ")
+
+
+def with_mentions(documents: DataFrame) -> DataFrame:
+    """Add `_mentions`, the text, kind and identity (`who`) of every entity in `text`, in order."""
+    found = F.transform(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)), lambda m: F.struct(m.alias("text"), kind_of(m).alias("kind")))
+    found = F.transform(found, lambda m: F.struct(m["text"].alias("text"), m["kind"].alias("kind"), identity(m["text"], m["kind"]).alias("who")))
+    rows = documents.withColumn("_mentions", F.when(has_entity(), found))
+    full = F.array_distinct(F.filter(F.col("_mentions.who"), lambda who: who.rlike(r"^(?:woman|man) \S+ \S")))
+    rows = rows.withColumn("_full", full)
+
+    def person(m: Column) -> Column:
+        named = F.get(F.filter("_full", lambda who: _distinctive(who) == m["who"]), F.lit(0))
+        who = F.when(m["kind"].isin("woman", "man"), F.coalesce(named, m["who"])).otherwise(m["who"])
+        return F.struct(m["text"].alias("text"), m["kind"].alias("kind"), who.alias("who"))
+
+    return rows.withColumn("_mentions", F.transform("_mentions", person)).drop("_full")
+
+
 def _draw(digest: Column, position: Column | int, choices: int) -> Column:
     """A number below `choices` from two digits of a hexadecimal digest, by position."""
     at = (F.lit(position) if isinstance(position, int) else position) % 62
@@ -67,10 +109,15 @@ def _same_form(text: Column, digest: Column, letters: str = "abcdefghijklmnopqrs
     return F.array_join(F.transform(F.split(text, ""), swap), "")
 
 
+def _with_digits(text: Column, digits: Column) -> Column:
+    """`text` with its digits replaced in order."""
+    return F.array_join(F.transform(F.split(text, "[0-9]", -1), lambda gap, i: F.concat(gap, F.substring(digits, i + 1, F.lit(1)))), "")
+
+
 def _card(text: Column, digest: Column) -> Column:
-    """A number of the same grouping whose last digit is the check digit of the others."""
+    """Digits of the same number whose last one is the check digit of the others."""
     body = _same_form(F.substring(text, F.lit(1), F.length(text) - 1), digest)
-    digits = F.reverse(F.split(F.regexp_replace(body, "[^0-9]", ""), ""))
+    digits = F.reverse(F.split(body, ""))
     doubled = F.transform(digits, lambda c, i: F.when(i % 2 == 0, c.cast("int") * 2 - F.when(c.cast("int") > 4, 9).otherwise(0)).otherwise(c.cast("int")))
     total = F.aggregate(doubled, F.lit(0), lambda a, x: a + x)
     return F.concat(body, ((10 - total % 10) % 10).cast("string"))
@@ -90,13 +137,12 @@ def _name(text: Column, digest: Column, gender: str, attempt: Column) -> Column:
     return F.when(text.rlike(r"\p{IsCyrillic}"), person("cyrillic")).otherwise(person("latin"))
 
 
-def surrogate(entity: Column, key: str, attempt: Column | None = None) -> Column:
-    """The replacement of one entity; `attempt` above 0 draws another one."""
-    attempt = F.lit(0) if attempt is None else attempt
-    digest = F.sha2(F.concat_ws("\x1f", F.lit(key), attempt.cast("string"), entity), 512)
-    kind = kind_of(entity)
+def surrogate(mention: Column, key: str, attempt: Column) -> Column:
+    """The replacement of a mention (text, kind, who) in its own form; `attempt` above 0 draws another one."""
+    entity, kind = mention["text"], mention["kind"]
+    digest = F.sha2(F.concat_ws("\x1f", F.lit(key), attempt.cast("string"), mention["who"]), 512)
     domain = F.regexp_extract(entity, r"(\.[A-Za-z]+)$", 1)
-    country = F.regexp_extract(entity, r"^(\+[0-9]{1,3}[ .-]?)?", 0)
+    country, digits = _country(entity), _digits(entity)
     rest = lambda start, end: F.substring(entity, F.length(start) + 1, F.length(entity) - F.length(start) - F.length(end))
     none = F.lit("")
     octets = F.array_join(F.transform(F.split(entity, r"\."), lambda c, i: (_draw(digest, i, 254) + 1).cast("string")), ".")
@@ -104,8 +150,8 @@ def surrogate(entity: Column, key: str, attempt: Column | None = None) -> Column
         "email": F.concat(_same_form(rest(none, domain), digest), domain),
         "secret": F.when(entity.startswith("AKIA"), F.concat(F.lit("AKIA"), _same_form(rest(F.lit("AKIA"), none), digest))).otherwise(_same_form(entity, digest, "abcdef")),
         "address": octets,
-        "phone": F.concat(country, _same_form(rest(country, none), digest)),
-        "card": _card(entity, digest),
+        "phone": _with_digits(entity, F.concat(country, _same_form(F.substring(digits, F.length(country) + 1, F.length(digits)), digest))),
+        "card": _with_digits(entity, _card(digits, digest)),
         "woman": _name(entity, digest, "woman", attempt),
         "man": _name(entity, digest, "man", attempt),
     }
@@ -116,22 +162,23 @@ def has_entity() -> Column:
     return F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ANY), F.lit(False))
 
 
-def redrawn(documents: DataFrame, key: str) -> DataFrame:
-    """(entity, attempt) for the entities whose first surrogate is taken by another entity or is another's real value."""
-    entities = saved(
-        documents.where(has_entity()).select(F.explode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("entity")).distinct(), "entities"
-    )
+def redrawn(mentioned: DataFrame, key: str) -> DataFrame:
+    """(who, attempt) for the entities whose first surrogate is taken by another entity or is another's real value."""
+    each = mentioned.select(F.explode("_mentions").alias("m")).select("m.*")
+    entities = saved(each.groupBy("kind", "who").agg(F.min("text").alias("text")), "entities")
+    real = entities.select(_distinctive(F.col("who")).alias("drawn"), F.lit(True).alias("real")).distinct()
     current = entities.withColumn("attempt", F.lit(0))
     while True:
-        drawn = saved(current.withColumn("drawn", surrogate(F.col("entity"), key, F.col("attempt"))), "surrogates")
-        order = Window.partitionBy("drawn").orderBy("attempt", "entity")
-        real = entities.select(F.col("entity").alias("drawn"), F.lit(True).alias("real"))
+        new = surrogate(F.struct("text", "kind", "who"), key, F.col("attempt"))
+        drawn = current.withColumn("new", new).withColumn("drawn", _distinctive(identity(F.col("new"), F.col("kind"))))
+        drawn = saved(drawn.drop("new"), "surrogates")
+        order = Window.partitionBy("drawn").orderBy("attempt", "who")
         judged = drawn.withColumn("place", F.row_number().over(order)).join(real, "drawn", "left")
         again = (F.col("place") > 1) | F.col("real").isNotNull()
-        judged = saved(judged.select("entity", (F.col("attempt") + again.cast("int")).alias("attempt"), again.alias("again")), "surrogate-attempts")
+        judged = saved(judged.select("text", "kind", "who", (F.col("attempt") + again.cast("int")).alias("attempt"), again.alias("again")), "surrogate-attempts")
         if judged.where("again").isEmpty():
-            return judged.where("attempt > 0").select("entity", "attempt")
-        current = judged.select("entity", "attempt")
+            return judged.where("attempt > 0").select("who", "attempt")
+        current = judged.drop("again")
 
 
 def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
@@ -140,16 +187,16 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
     NULL and empty texts stay as they are. Equal rows give equal results. A column named replaced
     is replaced.
     """
-    again = redrawn(documents, key)
-    found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     base = documents.drop("replaced")
     has = has_entity()
+    mentioned = with_mentions(documents.select("text").where(has))
+    again = redrawn(mentioned, key)
     # Redrawn entities are rare; the texts that mention one are joined to their attempts by text.
-    mentions = base.where(has).select("text", F.explode(F.array_distinct(found)).alias("entity")).join(again, "entity")
+    mentions = mentioned.select("text", F.explode(F.array_distinct("_mentions.who")).alias("who")).join(again, "who")
     attempts = saved(mentions.groupBy(F.sha2("text", 256).alias("_text")).agg(
-        F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("_attempts")), "surrogate-texts")
-    rows = base.withColumn("_text", F.when(has, F.sha2("text", 256))).join(attempts, "_text", "left")
-    names = F.transform(found, lambda m: surrogate(m, key, F.coalesce(F.col("_attempts")[m], F.lit(0))))
+        F.map_from_entries(F.collect_set(F.struct("who", "attempt"))).alias("_attempts")), "surrogate-texts")
+    rows = with_mentions(base).withColumn("_text", F.when(has, F.sha2("text", 256))).join(attempts, "_text", "left")
+    names = F.transform("_mentions", lambda m: surrogate(m, key, F.coalesce(F.col("_attempts")[m["who"]], F.lit(0))))
     gaps = F.split("text", ANY, -1)
     woven = F.array_join(F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(F.get(F.col("_names"), i), F.lit("")))), "")
     hit = F.col("_text").isNotNull()
