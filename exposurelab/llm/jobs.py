@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exposurelab.llm import decontaminate, mixing, neighbours, quality, sharding, simhash, surrogates, tokens, toxicity
+from exposurelab.llm import decontaminate, filter_audit, mixing, neighbours, quality, sharding, simhash, surrogates, tokens, toxicity
 from exposurelab.llm.common import id_bucket, read
 
 
@@ -79,3 +79,12 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, base_dir: str, key: str = "surrogates") -> DataFrame:
     """Every document with its personal data replaced, and the number of mentions replaced."""
     return surrogates.with_surrogates(read(spark, base_dir, "documents"), key).select("doc_id", "text", "replaced")
+
+
+FILTER_COUNTS = ("kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five quality filters removes per source, at every step of all their 120 orders."""
+    found = filter_audit.audit(read(spark, base_dir, "documents"), read(spark, base_dir, "labels"))
+    return found.select("part", "filter_order", "step", *FILTER_COUNTS)
