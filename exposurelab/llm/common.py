@@ -30,6 +30,14 @@ def saved(df: DataFrame, name: str, **options) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores added until no column of `df` bears it in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def id_bucket(column: str, modulus: int) -> Column:
     """crc32 of the id written as text, modulo `modulus`: a fixed split of labelled rows."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % modulus

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exposurelab.llm import decontaminate, filter_audit, mixing, neighbours, quality, sharding, simhash, surrogates, tokens, toxicity
+from exposurelab.llm import decontaminate, filter_audit, language, mixing, neighbours, quality, sharding, simhash, surrogates, tokens, toxicity
 from exposurelab.llm.common import id_bucket, read
 
 
@@ -88,3 +88,10 @@ def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each of five quality filters removes per source, at every step of all their 120 orders."""
     found = filter_audit.audit(read(spark, base_dir, "documents"), read(spark, base_dir, "labels"))
     return found.select("part", "filter_order", "step", *FILTER_COUNTS)
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of the ids; the rest are marked held out."""
+    documents, held_out = read(spark, base_dir, "documents"), id_bucket("doc_id", 4) == 2
+    found = language.with_language(documents.select("doc_id", "text"), language.learn(documents.where(~held_out)))
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
