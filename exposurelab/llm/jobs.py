@@ -6,6 +6,8 @@ columns that can be compared between runs.
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,6 +92,11 @@ def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("part", "filter_order", "step", *FILTER_COUNTS)
 
 
+def filter_interactions_sql() -> str:
+    """DuckDB SQL that states the same counts over the tables `documents` and `labels`."""
+    return resources.files("exposurelab.llm").joinpath("filter_audit.sql").read_text()
+
+
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language of every document, learnt from three quarters of the ids; the rest are marked held out."""
     documents, held_out = read(spark, base_dir, "documents"), id_bucket("doc_id", 4) == 2

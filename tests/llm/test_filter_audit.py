@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import re
 from itertools import permutations
 
@@ -78,5 +77,5 @@ def test_interactions_match_sql(spark, folder):
     con = duckdb.connect()
     for name in ("documents", "labels"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir(folder)}/{name}.parquet')")
-    with open(os.path.join(os.path.dirname(filter_audit.__file__), "filter_audit.sql")) as file:
-        assert spark_rows(jobs.filter_interactions(spark, data_dir(folder))) == normalise(con.execute(file.read()).fetchall())
+    want = con.execute(jobs.filter_interactions_sql()).fetchall()
+    assert spark_rows(jobs.filter_interactions(spark, data_dir(folder))) == normalise(want)
