@@ -11,7 +11,9 @@ from __future__ import annotations
 import os
 import re
 import struct
+import sys
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pandas as pd
@@ -22,8 +24,8 @@ from exposurelab.llm.common import saved
 
 SHARD_TOKENS = 1_000_000
 END_ID = 0
-# Distinct pieces of text whose ids a task remembers before it keeps only those in recent use.
-REMEMBERED = 400_000
+# Distinct pieces of text whose ids a worker remembers before it keeps only those in recent use.
+REMEMBERED = 700_000
 # Pieces that the tokenizer reads as one string; each call and string has a cost of its own.
 JOINED = 200
 # The tokenizer never joins text across a space that is followed by a word, so pieces cut there encode alone.
@@ -50,7 +52,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         # Each character of a byte-level token stands for one byte of text.
         vocabulary = self.tokenizer.get_vocab()
         self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -60,9 +62,13 @@ class Encoder:
     def _learn(self, new: list[str]) -> None:
         """Encode pieces joined into longer strings, and part their ids by the bytes they cover."""
         # Only before a space and a word may a piece follow another one.
-        inner = [piece for piece in new if _CUT.match(piece)]
+        inner, others = [], []
+        for piece in new:
+            (inner if piece[:1] == " " and piece[1:2].strip() else others).append(piece)
         groups = [inner[k : k + JOINED] for k in range(0, len(inner), JOINED)]
-        groups += [[piece] for piece in new if not _CUT.match(piece)]
+        groups += [[piece] for piece in others]
+        # Joined pieces must not form the string of a special token that none of their texts holds.
+        self.tokenizer.encode_special_tokens = True
         for k in range(0, len(groups), 50):
             part = groups[k : k + 50]
             for group, code in zip(part, self.tokenizer.encode_batch_fast(["".join(g) for g in part], add_special_tokens=False)):
@@ -74,14 +80,33 @@ class Encoder:
                     self.known[piece] = raw[start:end]
                     start = end
 
+    def _whole(self, text: str) -> np.ndarray:
+        self.tokenizer.encode_special_tokens = False
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        cut = [pieces(t) for t in texts]
+        """The ids that the tokenizer gives for each whole text; a special token's string in a text becomes its id."""
+        whole = {k: self._whole(t) for k, t in enumerate(texts) if any(s in t for s in self.special)}
+        cut = [[] if k in whole else pieces(t) for k, t in enumerate(texts)]
         used = set().union(*cut)
         new = used.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {piece: self.known[piece] for piece in used.difference(new)}
         self._learn(list(new))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), dtype=np.uint32) for p in cut]
+        found = [np.frombuffer(b"".join(map(self.known.__getitem__, p)), dtype=np.uint32) for p in cut]
+        return [whole.get(k, ids) for k, ids in enumerate(found)]
+
+
+def worker_encoder(path: str) -> Encoder:
+    """The encoder that this worker process keeps from task to task.
+
+    Task code is shipped by value, so globals of this module are new in every task; the process's
+    table of modules is not.
+    """
+    memory = sys.modules.setdefault("token_encoders", ModuleType("token_encoders"))
+    if path not in vars(memory):
+        setattr(memory, path, Encoder(path))
+    return getattr(memory, path)
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -183,7 +208,7 @@ SHARDS = "part int, number int, tokens long, doc_ids array<long>, lengths array<
 def _write(batches: Iterator[pd.DataFrame], tokenizer: str, shard_tokens: int) -> Iterator[pd.DataFrame]:
     from pyspark import TaskContext
 
-    encoder, part, number = Encoder(tokenizer), TaskContext.get().partitionId(), 0
+    encoder, part, number = worker_encoder(tokenizer), TaskContext.get().partitionId(), 0
     names: list[int | None] = []
     codes: list[np.ndarray] = []
 
