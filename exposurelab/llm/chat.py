@@ -20,10 +20,6 @@ from pyspark.sql import functions as F
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
-MARKER = "\ue000text\ue001"
-# Turns kept before the one being located. The joined spans are compared with the full output afterwards.
-CONTEXT = 16
-
 _CONTROL = re.compile(r"<(?=/?s>)|\[(?=/?(?:INST|SYS|ROLE)\b)")
 _TURN = re.compile(
     r"<s>\[INST\] (?P<user>.*?) \[/INST\]|<s>\[SYS\] (?P<system>.*?) \[/SYS\]|<s>\[ROLE (?P<role>.*?)\] (?P<other>.*?) \[/ROLE\]| (?P<assistant>.*?) </s>",
@@ -74,31 +70,38 @@ class Rendered:
     rewrites_history: bool
 
 
-def _text_span(template: Template, before: list[Turn], turn: Turn, after: list[Turn], whole: str) -> tuple[int, int] | None:
-    """Where the text of `turn` stands in `whole`, the output with it in place."""
-    probe = template([*before, (turn[0], MARKER), *after])
-    at = probe.find(MARKER)
-    return None if at < 0 else (at, len(whole) - (len(probe) - at - len(MARKER)))
+def _marker(turns: list[Turn], whole: str) -> str:
+    """A string that occurs neither in the conversation nor in what the template makes of it."""
+    said = "\n".join([whole, *[part for turn in turns for part in turn]])
+    number = 0
+    while (marker := f"\ue000{number}\ue001") in said:
+        number += 1
+    return marker
+
+
+def _text_span(template: Template, turns: list[Turn], k: int, marker: str, whole: str) -> tuple[int, int] | None:
+    """Where the text of turn k stands in `whole`, the output for `turns`."""
+    probe = template([*turns[:k], (turns[k][0], marker), *turns[k + 1 :]])
+    at = probe.find(marker)
+    return None if at < 0 else (at, len(whole) - (len(probe) - at - len(marker)))
 
 
 def render(turns: list[Turn], template: Template = instruction_template) -> Rendered:
-    """Format a conversation and locate every turn's text in the output."""
-    whole, spans, length = template(turns), [], 0
-    parts: list[str] = []
-    for k, turn in enumerate(turns):
-        before = turns[max(0, k - CONTEXT) : k]
-        shorter, longer = template(before) if before else "", template([*before, turn])
-        if not longer.startswith(shorter):
-            break
-        span = _text_span(template, before, turn, [], longer)
-        shift = length - len(shorter)
-        spans.append(span and (span[0] + shift, span[1] + shift))
-        parts.append(longer[len(shorter) :])
-        length += len(parts[-1])
-    if len(parts) == len(turns) and "".join(parts) == whole:
-        return Rendered(whole, spans, False)
-    spans = [_text_span(template, turns[:k], turn, turns[k + 1 :], whole) for k, turn in enumerate(turns)]
-    return Rendered(whole, spans, True)
+    """Format a conversation and locate every turn's text in the output.
+
+    Every prefix is rendered once and compared with the one before it. As long as each continues the
+    last, a span found in a prefix holds in the full output; otherwise spans are found in the latter.
+    """
+    whole = template(turns)
+    marker = _marker(turns, whole)
+    spans, before = [], ""
+    for k in range(len(turns)):
+        now = template(turns[: k + 1]) if k + 1 < len(turns) else whole
+        if not now.startswith(before):
+            return Rendered(whole, [_text_span(template, turns, j, marker, whole) for j in range(len(turns))], True)
+        spans.append(_text_span(template, turns[: k + 1], k, marker, now))
+        before = now
+    return Rendered(whole, spans, False)
 
 
 FORMATTED = "conv_id long, formatted string, loss_spans array<struct<start: int, end: int>>, rewrites_history boolean"
