@@ -18,7 +18,7 @@ def _ship_task_code_by_value() -> None:
         return
     import importlib
 
-    for name in ("exposurelab.models.mixed", "exposurelab.models.checks"):
+    for name in ("exposurelab.models.laplace", "exposurelab.models.checks"):
         cloudpickle.register_pickle_by_value(importlib.import_module(name))
 
 

@@ -453,108 +453,3 @@ def study_run(spark: SparkSession, base_dir: str, out_dir: str | None = None, cf
     if denylist is not None:
         cfg = cfg.with_denylist(denylist)
     return StudyRun(spark, base_dir, out_dir or export_folder(spark, "study_run"), cfg).run()
-
-
-# Mixed models (Laplace approximation; see exposurelab.models.mixed).
-
-def _mixed(spark, base_dir, cfg, denylist, item_z, provider_z=None, provider_names=()):
-    from exposurelab.models.design import FIXED_TERMS, TERM_COLUMN
-    from exposurelab.models.mixed import GroupTerm, fit_mixed
-
-    item = GroupTerm("item", "guid", tuple(item_z))
-    provider = GroupTerm("provider", "pp_provider", tuple(provider_z), tuple(provider_names)) if provider_z else None
-    fit = fit_mixed(_frozen_design(spark, base_dir, cfg, denylist), FIXED_TERMS, TERM_COLUMN, item, provider)
-    return fit
-
-
-def item_intercept_fit(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
-    """Logistic mixed model with a random intercept per item."""
-    return _mixed(spark, base_dir, cfg, denylist, ["intercept"]).to_frame(spark)
-
-
-def item_provider_intercept_fit(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
-    """Logistic mixed model with random intercepts for items nested in providers."""
-    return _mixed(spark, base_dir, cfg, denylist, ["intercept"], ["intercept"]).to_frame(spark)
-
-
-def item_slope_fit(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
-    """Correlated random intercept and arm slope per item, plus provider intercepts."""
-    return _mixed(spark, base_dir, cfg, denylist, ["intercept", "coi_shown"], ["intercept"]).to_frame(spark)
-
-
-def provider_interaction_slope_fit(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
-    """Adds correlated provider slopes for arm, attribute and their interaction to the item slope model."""
-    return _mixed(
-        spark, base_dir, cfg, denylist, ["intercept", "coi_shown"],
-        ["intercept", "has_coi", "coi_shown", "coi_shown_has_coi"],
-        ["provider", "provider:has_coi", "provider:coi_shown", "provider:coi_shown:has_coi"],
-    ).to_frame(spark)
-
-
-def item_participant_crossed_fit(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
-    """Crossed random intercepts for items and participants over all exposure rows.
-
-    Uses every exposure row (not only single viewers) and the fixed terms without the download
-    total, as the crossed model is specified.
-    """
-    from exposurelab.models.design import TERM_COLUMN, design_matrix as build
-    from exposurelab.models.mixed import GroupTerm, fit_mixed
-    from exposurelab.session import checkpoint_dir
-
-    s = _study(spark, base_dir, cfg, denylist)
-    rows = s.exposures.select(
-        "guid", "pp_provider", "coi_shown", "has_coi", F.col("article_doi").isNotNull().alias("pp_published"),
-        "download", "cum_downloads", F.lit(0.0).alias("download_scaled_mean"), "participant_id",
-    )
-    checkpoint_dir(spark)
-    design = build(rows).checkpoint(eager=True)
-    terms = ("intercept", "pp_published", "coi_shown", "has_coi", "coi_shown:has_coi")
-    fit = fit_mixed(
-        design, terms, TERM_COLUMN, GroupTerm("item", "guid"), None, crossed=GroupTerm("participant", "participant_id")
-    )
-    return fit.to_frame(spark)
-
-
-# Model comparison and checks.
-
-_CHECKED_MODELS = ("logistic_fit", "logistic_fit_with_priors", "item_intercept_fit", "item_provider_intercept_fit")
-
-
-def _fits(spark, base_dir, cfg, denylist, models):
-    from exposurelab.models.glm import STUDY_PRIORS, fit_logistic
-
-    design = _frozen_design(spark, base_dir, cfg, denylist)
-    out = []
-    for name in models:
-        if name == "logistic_fit":
-            out.append((name, fit_logistic(design)))
-        elif name == "logistic_fit_with_priors":
-            out.append((name, fit_logistic(design, priors=STUDY_PRIORS)))
-        elif name == "item_intercept_fit":
-            out.append((name, _mixed(spark, base_dir, cfg, denylist, ["intercept"])))
-        elif name == "item_provider_intercept_fit":
-            out.append((name, _mixed(spark, base_dir, cfg, denylist, ["intercept"], ["intercept"])))
-        elif name == "item_slope_fit":
-            out.append((name, _mixed(spark, base_dir, cfg, denylist, ["intercept", "coi_shown"], ["intercept"])))
-        else:
-            raise ValueError(f"unknown model {name!r}")
-    return design, out
-
-
-def waic(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None, models=_CHECKED_MODELS) -> DataFrame:
-    """WAIC of each fitted model, from draws of its Gaussian-approximated posterior."""
-    from exposurelab.models.checks import WAIC_SCHEMA, waic as score
-
-    design, fits = _fits(spark, base_dir, cfg, denylist, models)
-    rows = [score(fit, design, name) for name, fit in fits]
-    cols = ["model", "elpd_waic", "p_waic", "waic", "se_waic", "n_obs", "draws", "converged"]
-    return spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], WAIC_SCHEMA)
-
-
-def predictive_check(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None, models=_CHECKED_MODELS) -> DataFrame:
-    """Observed download share and median against those replicated from each fitted model."""
-    from exposurelab.models.checks import PPC_SCHEMA, predictive_check as check
-
-    design, fits = _fits(spark, base_dir, cfg, denylist, models)
-    rows = [r for name, fit in fits for r in check(fit, design, name)]
-    return spark.createDataFrame(rows, PPC_SCHEMA)
