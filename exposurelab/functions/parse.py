@@ -12,6 +12,8 @@ TRUE_SPELLINGS = ("true", "t")
 FALSE_SPELLINGS = ("false", "f")
 WHITE_SPACE = " \t\n\r\f\v"
 
+# Levels of nested objects that are taken out when looking for the digits of a number.
+_NESTED = 3
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false", "mode": "PERMISSIVE"}
 
 
@@ -24,9 +26,16 @@ def json_value(col, key: str = "value") -> Column:
     """
     col = F.col(col) if isinstance(col, str) else col
     value = F.from_json(col, "map<string,string>", _JSON_OPTIONS).getItem(key)
-    written = F.regexp_extract(col, rf'"{re.escape(key)}"\s*:\s*(-?[0-9][-+.0-9eE]*)\s*[,}}]', 1)
+    # The parser rewrites numbers (1.00 as 1.0); their digits are looked up with nested objects taken out.
+    flat = col
+    for _ in range(_NESTED):
+        flat = F.regexp_replace(flat, r"([:,\[]\s*)\{[^{}]*\}", "$1null")
+    written = F.regexp_extract(flat, rf'"{re.escape(key)}"\s*:\s*(-?[0-9][-+.0-9eE]*)\s*[,}}]', 1)
     same = written.try_cast("double") == value.try_cast("double")
-    return F.when(col.rlike(r"(?s)^\s*\{.*\}\s*$"), F.when(same, written).otherwise(value))
+    # Outside strings, an object may only be followed by the rest of what holds it.
+    outline = F.regexp_replace(col, r'"(?:[^"\\]|\\.)*+"', "0")
+    whole = outline.rlike(r"(?s)^\s*\{.*\}\s*$") & ~outline.rlike(r"\}\s*[^\s,\]}]")
+    return F.when(whole, F.when(same, written).otherwise(value))
 
 
 def to_boolean(col) -> Column:

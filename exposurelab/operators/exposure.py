@@ -78,6 +78,68 @@ def retained_exposures(pairs: DataFrame, contributors: DataFrame, denylist) -> D
     return keep_earliest_arm(before_arm_choice(pairs, contributors, denylist))
 
 
+STAGES = (
+    "touched", "viewed_first", "not_contributor", "not_denied", "earliest_arm", "with_attributes", "single_viewers", "model_input",
+)
+
+
+def exclusion_flow(pairs: DataFrame, contributors: DataFrame, denylist, horizon: DataFrame) -> DataFrame:
+    """Exposures, participants and items left after each exclusion, from first touches to the model input.
+
+    Every row of `pairs` (one per item, participant and arm) is tagged with the last stage that it
+    reaches, so the event pipeline runs once; counts of all stages come from the tags. Always one
+    row per stage of STAGES, with zeros where nothing is left.
+    """
+    key = ["guid", "participant_id"]
+    authors = contributor_pairs(contributors).withColumn("author", F.lit(True))
+    attributes = horizon.select("guid", F.lit(True).alias("listed"), "has_coi")
+    denied = F.col("participant_id").isNull() | (F.col("participant_id").isin(*denylist) if denylist else F.lit(False))
+    in_order = F.col("earliest_view").isNotNull() & (F.col("earliest_download").isNull() | (F.col("earliest_download") >= F.col("earliest_view")))
+    # Each test only counts for rows that pass all before it.
+    rows = pairs.join(authors, key, "left").select(*key, "coi_shown", "earliest_view", F.coalesce(
+        F.when(~in_order, 1).when(F.col("author"), 2).when(denied, 3), F.lit(4)
+    ).alias("stage"))
+    first = F.min(F.when(F.col("stage") == 4, F.col("earliest_view"))).over(Window.partitionBy(*key))
+    rows = rows.withColumn("stage", F.when((F.col("stage") == 4) & (F.col("earliest_view") == first), 5).otherwise(F.col("stage")))
+    rows = rows.join(attributes, "guid", "left")
+    rows = rows.withColumn("stage", F.when((F.col("stage") == 5) & F.col("listed"), 6).otherwise(F.col("stage")))
+    exposures = F.count(F.when(F.col("stage") == 6, 1)).over(Window.partitionBy("participant_id"))
+    labelled = F.col("coi_shown").isNotNull() & F.col("has_coi").isNotNull()
+    last = F.when((F.col("stage") == 6) & (exposures == 1), F.when(labelled, 8).otherwise(7)).otherwise(F.col("stage"))
+    tagged = rows.select(*key, last.alias("stage"))
+    # An item or participant is left at every stage up to the furthest that one of its rows reaches.
+    spread = tagged.groupBy("stage").agg(F.count(F.lit(1)).alias("exposures"))
+    furthest = lambda column, name: (
+        tagged.where(F.col(column).isNotNull()).groupBy(column).agg(F.max("stage").alias("stage")).groupBy("stage").agg(F.count(F.lit(1)).alias(name))
+    )
+    reached = spread.unionByName(furthest("participant_id", "participants"), True).unionByName(furthest("guid", "items"), True)
+    steps = pairs.sparkSession.createDataFrame(list(enumerate(STAGES, 1)), "step int, stage string")
+    # At most three short rows per stage are left here.
+    left = steps.join(F.broadcast(reached.withColumnRenamed("stage", "reached")), F.col("reached") >= F.col("step"), "left")
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name)
+    return left.groupBy("step", "stage").agg(total("exposures"), total("participants"), total("items"))
+
+
+def late_change_impact(history: DataFrame, exposures: DataFrame, at_view: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Per item whose declaration changed after publication and within the horizon: exposures that came before it or are mislabelled.
+
+    `exposures` carry the label at the horizon, `at_view` the one in force at each view. An exposure
+    is mislabelled where the two differ, NULL differing from both values.
+    """
+    late = (F.col("log_date") > F.col("date_published")) & (F.col("log_date") <= plus_days(F.col("date_published"), cfg.horizon_days))
+    changed = history.where(F.col("guid").isNotNull() & late).groupBy("guid").agg(F.min("log_date").alias("first_change"))
+    seen = at_view.select("guid", "participant_id", F.col("coi_shown").alias("arm"), "has_coi_at_view")
+    rows = exposures.select("guid", "participant_id", "coi_shown", "earliest_view", "has_coi").join(changed, "guid")
+    matched = rows.join(seen, ["guid", "participant_id"]).where(F.col("coi_shown").eqNullSafe(F.col("arm")))
+    counts = matched.groupBy("guid").agg(
+        F.count(F.lit(1)).alias("exposures"),
+        F.count(F.when(F.col("earliest_view") < F.col("first_change"), 1)).alias("before_change"),
+        F.count(F.when(~F.col("has_coi").eqNullSafe(F.col("has_coi_at_view")), 1)).alias("mislabelled"),
+    )
+    zero = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return changed.join(counts, "guid", "left").select("guid", "first_change", zero("exposures"), zero("before_change"), zero("mislabelled"))
+
+
 def multi_arm_audit(pairs: DataFrame, contributors: DataFrame, denylist) -> DataFrame:
     """(guid, participant_id) seen in more than one arm after exclusions, with the arm count."""
     return (

@@ -109,6 +109,67 @@ def active_windows(windowed: DataFrame, unit: str = "hour") -> DataFrame:
     return firsts.select("kind", "guid", gte.alias("gte")).distinct().withColumn("lt", plus_unit(F.col("gte"), unit))
 
 
+def drilldown_windows(windowed: DataFrame) -> DataFrame:
+    """Clock hours and minutes that a finer search must read, for three populations of events.
+
+    account (both kinds, hours): where an account without a visitor id first touched an item in an
+    arm. visitor (views, minutes): where a visitor first viewed it in an arm. anyone (downloads,
+    hours and minutes): every bucket with a download. One pass first takes each identity's first
+    second and each second with a download; a second step cuts both into buckets.
+    """
+    armed = F.col("coi_shown").isNotNull()
+    account = armed & F.col("visitor_id").isNull() & F.col("user_id").isNotNull()
+    visitor = armed & F.col("visitor_id").isNotNull() & (F.col("kind") == "view")
+    searched = lambda name, who, arm, since: F.struct(
+        F.lit(name).alias("population"), who.alias("who"), arm.alias("arm"), since.alias("since")
+    )
+    nobody, no_time = F.lit(None).cast("string"), F.lit(None).cast("timestamp")
+    # An event belongs to one identity at most, and a download also to the count of everyone's.
+    searches = F.array(
+        F.when(account, searched("account", F.col("user_id"), F.col("coi_shown"), no_time))
+        .when(visitor, searched("visitor", F.col("visitor_id"), F.col("coi_shown"), no_time)),
+        F.when(F.col("kind") == "download", searched("anyone", nobody, F.lit(None).cast("boolean"), bucket(F.col("sec"), "minute"))),
+    )
+    expanded = windowed.select("kind", "guid", "sec", F.explode(F.array_compact(searches)).alias("search"))
+    firsts = expanded.groupBy("kind", "guid", "search").agg(F.min("sec").alias("first"))
+    units = F.when(F.col("search.population") == "account", F.array(F.lit("hour"))).when(
+        F.col("search.population") == "visitor", F.array(F.lit("minute"))
+    ).otherwise(F.array(F.lit("hour"), F.lit("minute")))
+    rows = firsts.select(F.col("search.population").alias("population"), "kind", "guid", F.explode(units).alias("unit"), "first")
+    by_unit = lambda hour, minute: F.when(F.col("unit") == "hour", hour).otherwise(minute)
+    gte = by_unit(bucket(F.col("first"), "hour"), bucket(F.col("first"), "minute"))
+    found = rows.select("population", "kind", "guid", "unit", gte.alias("gte")).distinct()
+    return found.withColumn("lt", by_unit(plus_unit(F.col("gte"), "hour"), plus_unit(F.col("gte"), "minute")))
+
+
+def drilldown_consistency(windowed: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per (kind, guid), whether first touches found inside `windows` equal those found directly.
+
+    Both searches share one aggregation: an event's second counts for the direct minimum, and for
+    the other one only if some [gte, lt) of its item and kind holds it. Windows may have any length
+    and may overlap; they are cut into clock hours to be matched by key.
+    """
+    hours = F.sequence(bucket(F.col("gte"), "hour"), bucket(F.col("lt") - F.expr("INTERVAL 1 MICROSECOND"), "hour"), F.expr("INTERVAL 1 HOUR"))
+    cut = windows.where(F.col("lt") > F.col("gte")).select("kind", "guid", "gte", "lt", F.explode(hours).alias("hour"))
+    # Windows per item and hour are few; gathered, they meet each event once.
+    held = cut.groupBy("kind", "guid", "hour").agg(F.collect_set(F.struct("gte", "lt")).alias("spans"))
+    touches = windowed.where(F.col("visitor_id").isNotNull() & F.col("coi_shown").isNotNull())
+    keys = ["kind", "guid", "visitor_id", "coi_shown"]
+    # One row per identity and hour before the windows are looked up, unless a window cuts the hour.
+    seconds = touches.select(*keys, "sec", bucket(F.col("sec"), "hour").alias("hour")).distinct()
+    inside = F.exists("spans", lambda s: (F.col("sec") >= s["gte"]) & (F.col("sec") < s["lt"]))
+    firsts = seconds.join(held, ["kind", "guid", "hour"], "left").groupBy(*keys).agg(
+        F.min("sec").alias("direct"), F.min(F.when(inside, F.col("sec"))).alias("found")
+    )
+    count = lambda test: F.count(F.when(test, 1))
+    return firsts.groupBy("kind", "guid").agg(
+        F.count(F.lit(1)).alias("touches"),
+        count(F.col("found") == F.col("direct")).alias("equal"),
+        count(F.col("found") > F.col("direct")).alias("later"),
+        count(F.col("found").isNull()).alias("missing"),
+    )
+
+
 def item_window_totals(items: DataFrame, windowed: DataFrame) -> DataFrame:
     """Views, downloads and distinct visitor ids per enrolled item inside its window.
 

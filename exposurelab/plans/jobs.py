@@ -132,6 +132,17 @@ def active_windows(spark: SparkSession, base_dir: str, cfg: StudyConfig | None =
     return histograms.active_windows(_study(spark, base_dir, cfg).windowed_touches, "hour")
 
 
+def drilldown_windows(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None) -> DataFrame:
+    """Hours and minutes that a finer search must read to find accounts' first touches, visitors' first views and all downloads."""
+    return histograms.drilldown_windows(_study(spark, base_dir, cfg).windowed_touches)
+
+
+def exposure_drilldown_consistency(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None) -> DataFrame:
+    """Whether first touches found through the drill-down windows equal the direct minimum, per item and kind."""
+    touches = _study(spark, base_dir, cfg).windowed_touches
+    return histograms.drilldown_consistency(touches, histograms.active_windows(touches, "hour"))
+
+
 def item_window_totals(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None) -> DataFrame:
     """Views, downloads and distinct visitor ids per eligible item inside its window."""
     s = _study(spark, base_dir, cfg)
@@ -155,6 +166,20 @@ def retained_exposures(spark: SparkSession, base_dir: str, cfg: StudyConfig | No
     return _study(spark, base_dir, cfg, denylist).retained_exposures
 
 
+def exclusion_flow(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
+    """Exposures, participants and items left after each exclusion, from first touches to the model input."""
+    s = _study(spark, base_dir, cfg, denylist)
+    return exposure.exclusion_flow(s.view_download_pairs, s.item_contributors, s.cfg.denylist, s.attribute_at_horizon)
+
+
+def late_change_impact(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
+    """Exposures before a late declaration change, and those labelled with a value not in force at the view, per item."""
+    s = _study(spark, base_dir, cfg, denylist)
+    t = s.tables
+    at_view = attributes.attribute_at_view(s.exposures, t.guid_registry, t.preprint, attributes.coi_change_log(t.preprint_log), s.cfg)
+    return exposure.late_change_impact(s.eligible_item_history, s.exposures, at_view, s.cfg)
+
+
 def multi_arm_audit(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
     """Item and participant pairs seen in more than one arm after exclusions."""
     s = _study(spark, base_dir, cfg, denylist)
@@ -187,8 +212,8 @@ def items_changed_in_both_phases(spark: SparkSession, base_dir: str, cfg: StudyC
 def exposure_table(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None, export_dir: str | None = None) -> DataFrame:
     """The flagship exposure table: exposures, item attributes and running download totals.
 
-    Written as a headed CSV (NULL as NA) and returned read back with its declared types, the
-    hand-off file analysts load.
+    Also written as a headed CSV (NULL as NA), the hand-off file that analysts load. The result holds
+    the values as computed, a text equal to NA included.
     """
     return through_csv(_study(spark, base_dir, cfg, denylist).exposures, "exposure_table", export_dir)
 

@@ -64,6 +64,14 @@ def export_csv(df: DataFrame, name: str, export_dir: str | None = None, partitio
 
 
 def through_csv(df: DataFrame, name: str, export_dir: str | None = None) -> DataFrame:
-    """Write `df` as a headed CSV and return it read back with its own declared schema."""
-    path = write_headed_csv(df, export_folder(df.sparkSession, name, export_dir))
-    return read_headed_csv(df.sparkSession, path, df.schema)
+    """Write `df` as a headed CSV, read it back with its declared types as a check, and return the computed rows.
+
+    A text that equals NA reads back as NULL, so the result never comes from the file.
+    """
+    checkpoint_dir(df.sparkSession)
+    rows = df.checkpoint(eager=True)
+    path = write_headed_csv(rows, export_folder(df.sparkSession, name, export_dir))
+    written, expected = read_headed_csv(df.sparkSession, path, df.schema).count(), rows.count()
+    if written != expected:
+        raise ValueError(f"{path} holds {written} rows instead of {expected}")
+    return rows
