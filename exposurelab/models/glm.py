@@ -229,3 +229,42 @@ def adjusted_predictions(fit: LogisticFit, covariate_means: dict[str, float], sp
             inv = lambda e: 1.0 / (1.0 + math.exp(-e))
             rows.append((arm, attr, inv(eta), inv(eta - Z95 * se), inv(eta + Z95 * se)))
     return spark.createDataFrame(rows, "coi_shown BOOLEAN, has_coi BOOLEAN, predicted DOUBLE, lower DOUBLE, upper DOUBLE")
+
+
+CLUSTERED_SCHEMA = (
+    "term STRING, estimate DOUBLE, naive_std_error DOUBLE, std_error DOUBLE, lower DOUBLE, upper DOUBLE, converged BOOLEAN"
+)
+
+
+def clustered_errors(design: DataFrame, fit: LogisticFit, first: str, second: str, y: str = "download") -> np.ndarray:
+    """Standard errors that allow for rows repeated within two crossing groups; NaN where the variance comes out negative.
+
+    Scores are summed per combination of both groups, then per group, so only one matrix per way of
+    grouping reaches the driver.
+    """
+    columns = [TERM_COLUMN.get(t, t) for t in fit.terms]
+    chance = 1 / (1 + F.exp(-linear_predictor(columns, fit.estimate)))
+    left = F.col(y) - chance
+    names = [f"s{k}" for k in range(len(columns))]
+    cells = design.groupBy(first, second).agg(*[F.sum(left * F.col(c)).alias(n) for c, n in zip(columns, names)]).checkpoint()
+    pairs = [(a, b) for a in range(len(names)) for b in range(a, len(names))]
+
+    def variance(grouped: DataFrame) -> np.ndarray:
+        sums = grouped.agg(*[F.sum(F.col(names[a]) * F.col(names[b])) for a, b in pairs]).first()
+        middle = np.zeros((len(names), len(names)))
+        for (a, b), value in zip(pairs, sums):
+            middle[a, b] = middle[b, a] = value or 0.0
+        return fit.covariance @ middle @ fit.covariance
+
+    per = lambda key: cells.groupBy(key).agg(*[F.sum(n).alias(n) for n in names])
+    diagonal = np.diag(variance(per(first)) + variance(per(second)) - variance(cells))
+    return np.sqrt(np.where(diagonal >= 0, diagonal, np.nan))
+
+
+def clustered_rows(fit: LogisticFit, errors: np.ndarray) -> list[tuple]:
+    rows = []
+    for term, estimate, naive, error in zip(fit.terms, fit.estimate, fit.std_error(), errors):
+        known = bool(np.isfinite(error))
+        around = [float(error), float(estimate - Z95 * error), float(estimate + Z95 * error)] if known else [None] * 3
+        rows.append((term, float(estimate), float(naive), *around, bool(fit.converged)))
+    return rows

@@ -259,7 +259,12 @@ def model_frame(exposures: DataFrame, cfg: StudyConfig) -> DataFrame:
     Participants with exactly one exposure row are kept; the covariate is centred on their mean.
     """
     n = F.count(F.lit(1)).over(Window.partitionBy("participant_id"))
-    kept = exposures.withColumn("_n", n).where(F.col("_n") == 1).select(
+    return centred_frame(exposures.withColumn("_n", n).where(F.col("_n") == 1), cfg)
+
+
+def centred_frame(exposures: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Exposures as model input: published flag, and the download total centred on the mean of these rows."""
+    kept = exposures.select(
         "guid", "participant_id", "pp_provider", "coi_shown", "has_coi",
         F.col("article_doi").isNotNull().alias("pp_published"),
         "download", "cum_downloads",

@@ -3,7 +3,9 @@ dashboard approximations, navigation sequences, event enrichment and feed qualit
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from hashlib import sha256
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exposurelab.config import StudyConfig
@@ -161,3 +163,19 @@ def event_quality_report(events: DataFrame, registry: DataFrame, cfg: StudyConfi
     return dirty.unionByName(redelivered.select("day", "reason", "rows")).where(F.col("rows") > 0).select(
         "day", "reason", F.col("rows").cast("bigint").alias("rows")
     )
+
+
+def keyed_code(column: str, secret: str) -> Column:
+    """HMAC-SHA256 of a text column: equal texts get equal codes, which cannot be found without the secret."""
+    key = secret.encode()
+    key = (sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
+    inner = F.sha2(F.concat(F.lit(bytes(b ^ 0x36 for b in key)), F.col(column).cast("binary")), 256)
+    return F.sha2(F.concat(F.lit(bytes(b ^ 0x5C for b in key)), F.unhex(inner)), 256)
+
+
+def shareable_exposures(exposures: DataFrame, secret: str) -> DataFrame:
+    """Exposures without personal ids or times, from which every model of the study can be fitted again."""
+    return exposures.select(
+        keyed_code("participant_id", secret).alias("participant"), "guid", "pp_provider", "coi_shown", "has_coi",
+        F.col("article_doi").isNotNull().alias("pp_published"), "download", "cum_downloads",
+    )

@@ -6,6 +6,8 @@ of them the same way. The study's default calendar and rules apply unless a `cfg
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -245,6 +247,12 @@ def abandonment_shift(spark: SparkSession, base_dir: str, cfg: StudyConfig | Non
     return guardrails.abandonment_shift(counts, s.cfg.year)
 
 
+def abandonment_shift_history(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None) -> DataFrame:
+    """Each provider's change in unfinished submissions next to the changes around all earlier weeks."""
+    s = _study(spark, base_dir, cfg)
+    return guardrails.abandonment_shift_history(s.tables.preprint, s.tables.preprint_provider, s.cfg)
+
+
 def year_over_year_shift(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, export_dir: str | None = None) -> DataFrame:
     """Per provider, during-minus-before submissions in the study year and a year earlier (CSV export)."""
     s = _study(spark, base_dir, cfg)
@@ -269,6 +277,14 @@ def time_to_download(spark: SparkSession, base_dir: str, cfg: StudyConfig | None
     return reports.time_to_download(_study(spark, base_dir, cfg, denylist).exposures)
 
 
+def shareable_exposures(
+    spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None, secret: str | None = None, export_dir: str | None = None
+) -> DataFrame:
+    """Exposures for open release, also written as a headed CSV; without a `secret` one is drawn and thrown away."""
+    rows = reports.shareable_exposures(_study(spark, base_dir, cfg, denylist).exposures, secret or secrets.token_hex(32))
+    return export_csv(rows, "shareable_exposures", export_dir)
+
+
 def arm_balance(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
     """Participants per arm, shares and a chi-square statistic against an even split."""
     return reports.arm_balance(_study(spark, base_dir, cfg, denylist).exposures)

@@ -20,8 +20,9 @@ from exposurelab.models.design import blind_model_frame, design_matrix, permuted
 from exposurelab.models.family import (
     CROSSED, FIXED_MODELS, MIXED_MODELS, MODELS, cell_predictions, correlations, with_study_priors, without_groups,
 )
-from exposurelab.models.glm import RESULT_SCHEMA, fit_logistic
+from exposurelab.models.glm import CLUSTERED_SCHEMA, RESULT_SCHEMA, clustered_errors, clustered_rows, fit_logistic
 from exposurelab.models.laplace import Data, MixedFit, fit_mixed
+from exposurelab.operators import attributes, exposure
 from exposurelab.plans.study import Study
 from exposurelab.session import checkpoint_dir
 from exposurelab.sources.csv_io import export_folder
@@ -157,6 +158,49 @@ def prior_sensitivity(spark: SparkSession, base_dir: str, cfg: StudyConfig | Non
     return spark.createDataFrame([row for rows in found for row in rows], schema)
 
 
+def clustered_exposure_fit(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
+    """The outcome model on all exposures, with errors that allow for repeated people and items."""
+    study = Study.load(spark, base_dir, cfg or DEFAULT, denylist=denylist)
+    rows = exposure.centred_frame(study.exposures.where(F.col("has_coi").isNotNull()), study.cfg)
+    design = design_matrix(rows).checkpoint()
+    fit = fit_logistic(design)
+    return spark.createDataFrame(clustered_rows(fit, clustered_errors(design, fit, "guid", "participant_id")), CLUSTERED_SCHEMA)
+
+
+def analysis_choices(spark: SparkSession, base_dir: str, cfg: StudyConfig | None = None, denylist=None) -> DataFrame:
+    """The outcome model under every combination of three debatable data choices.
+
+    identity: one identity map per kind of event, or a shared one. attribute: the declaration at the
+    horizon, or at the view. downloads: the total through the view's second, or before it.
+    """
+    study = Study.load(spark, base_dir, cfg or DEFAULT, denylist=denylist)
+    tables, designs = study.tables, {}
+    changes = attributes.coi_change_log(tables.preprint_log)
+    checkpoint_dir(spark)
+    for identity in ("per_kind", "shared"):
+        rows = study.exposures_with_choices(shared=identity == "shared").checkpoint()
+        at_view = attributes.attribute_at_view(rows, tables.guid_registry, tables.preprint, changes, study.cfg)
+        key = ["guid", "participant_id", "coi_shown"]
+        rows = rows.join(at_view.select(*key, "has_coi_at_view"), key).checkpoint()
+        for attribute, declared in (("horizon", "has_coi"), ("at_view", "has_coi_at_view")):
+            for downloads, total in (("through_view", "cum_downloads"), ("before_view", "cum_downloads_before")):
+                chosen = rows.withColumns({"has_coi": F.col(declared), "cum_downloads": F.col(total)})
+                designs[identity, attribute, downloads] = design_matrix(exposure.model_frame(chosen, study.cfg))
+
+    def work(choice: tuple[str, str, str]) -> list[tuple]:
+        design = designs[choice].checkpoint()
+        count, fit = design.count(), fit_logistic(design)
+        return [(*choice, term, count, *rest) for term, _, *rest in fit.rows()]
+
+    with ThreadPoolExecutor(4) as pool:
+        found = list(pool.map(work, designs))
+    schema = (
+        "identity STRING, attribute STRING, downloads STRING, term STRING, n_rows BIGINT, estimate DOUBLE, std_error DOUBLE, "
+        "lower DOUBLE, upper DOUBLE, converged BOOLEAN"
+    )
+    return spark.createDataFrame([row for rows in found for row in rows], schema)
+
+
 # Fits on randomly permuted labels.
 
 SEED = 20200421

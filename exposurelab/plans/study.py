@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from exposurelab.config import DEFAULT, StudyConfig
 from exposurelab.operators import catalog, events, exposure, histograms, identity
@@ -101,6 +102,18 @@ class Study:
             self.retained_exposures, self.attribute_at_horizon, self.windowed_events, strict=strict,
         )
 
+    def exposures_with_choices(self, shared: bool) -> DataFrame:
+        """The exposure table with one identity map for both kinds of events or one for each, and both download totals."""
+        retained = self.retained_exposures
+        if shared:
+            pairs = identity.stitched_pairs(self.windowed_touches, self.identity_map, shared=True)
+            retained = self._frozen(exposure.retained_exposures(pairs, self.item_contributors, self.cfg.denylist))
+        through, before = (
+            exposure.exposure_table(retained, self.attribute_at_horizon, self.windowed_events, strict=strict) for strict in (False, True)
+        )
+        key = ["guid", "participant_id", "coi_shown"]
+        return through.join(before.select(*key, F.col("cum_downloads").alias("cum_downloads_before")), key)
+
     @cached_property
     def exposures(self) -> DataFrame:
         return self._frozen(self.exposure_table())
