@@ -32,6 +32,8 @@ def test_json_values_as_written(spark):
     cases = {
         '{"value": true}': "true", '{"value": true} junk': None, '{"value": 1.10}': "1.10", '{"value": "1.10"}': "1.10",
         '{"value": " True"}': " True", '{"value": null}': None, '{"other": 1}': None, "[1]": None, "": None,
+        '{"value": true} {"x": 1}': None, '{"o":{"value": 1.0},"value": 1.00}': "1.00", '{"o": {"value": 2}}': None,
+        '{"note": "} {", "value": true}': "true", '{"value": false, "o": {"p": {"q": 1}}}': "false",
     }
     df = spark.createDataFrame([(k,) for k in cases], "text STRING")
     assert {r.text: r.v for r in df.select("text", json_value("text").alias("v")).collect()} == cases
@@ -70,3 +72,8 @@ def test_stream_reads_a_folder_table_and_publishes_after_a_stop(spark):
     stream.process(spark.read.parquet(os.path.join(folder, "metric_events.parquet")), 0)
     want = jobs.exposure_table(spark, source).select(stream.written_exposures().columns)
     assert spark_rows(stream.written_exposures()) == spark_rows(want)
+
+
+def test_text_na_survives_the_csv_export(spark):
+    df = spark.createDataFrame([("NA", 1), (None, 2), ("", 3)], "text STRING, id INT")
+    assert {r.id: r.text for r in through_csv(df, "texts").collect()} == {1: "NA", 2: None, 3: ""}
