@@ -15,6 +15,8 @@ with the text between, and put together again with the surrogates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,6 +62,11 @@ PATTERNS = {
 PEOPLE = ("woman", "man", "person")
 TITLE = rf"^((?:{WOMAN}|{MAN}|{PERSON})\.?) "
 ANY = r"(?<![\p{L}\p{N}_])(?:" + "|".join(PATTERNS.values()) + r")(?![\p{L}\p{N}_])"
+# What every entity holds, by kind: a quick test that spares most texts the long search.
+HINTS = (
+    "@|AKIA|[0-9](?:[^0-9]{0,3}[0-9]){3}|[0-9A-Fa-f]{16}"
+    f"|(?=[A-ZÀ-ÞА-Я])(?:{WOMAN}|{MAN}|{PERSON}|{WOMEN_NAMED}|{MEN_NAMED})[. ]"
+)
 # Private characters that mark what was found; a MARK of the text itself is followed by OWN.
 MARK, OWN, FOUND = "\ue000", "\ue001", "\ue002"
 
@@ -79,6 +86,11 @@ SYLLABLES = {
 SURNAME_END = {("woman", "cyrillic"): "ова", ("man", "cyrillic"): "ов"}
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once, however often `use` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def kind_of(entity: Column) -> Column:
     cases = [F.when(entity.rlike(f"^(?:{p})$"), F.lit(kind)) for kind, p in PATTERNS.items()]
     return F.coalesce(*cases)
@@ -114,7 +126,8 @@ def searched(text: Column) -> Column:
     """The text cut at its entities: each second piece is one, the others may be empty. NULL stays NULL."""
     own = F.replace(text, F.lit(MARK), F.lit(MARK + OWN))
     marked = F.regexp_replace(own, ANY, f"{MARK}{FOUND}$0{MARK}{FOUND}")
-    return F.transform(F.split(marked, MARK + FOUND, -1), lambda piece: F.replace(piece, F.lit(MARK + OWN), F.lit(MARK)))
+    pieces = F.transform(F.split(marked, MARK + FOUND, -1), lambda piece: F.replace(piece, F.lit(MARK + OWN), F.lit(MARK)))
+    return F.when(text.rlike(HINTS), pieces).when(text.isNotNull(), F.array(text))
 
 
 def mentions(pieces: Column) -> Column:
@@ -125,16 +138,19 @@ def mentions(pieces: Column) -> Column:
 
 def with_full_names(found: Column) -> Column:
     """Mentions where a surname alone, or with a title that tells no gender, means the first person of that name."""
-    full = F.filter(F.transform(found, lambda m: m["who"]), lambda who: who.rlike(r"^(?:woman|man|person) \S+ \S"))
-    surname = lambda who: F.regexp_extract(who, r"(\S+)$", 1)
+    surname = lambda who: F.substring_index(who, " ", -1)
+
+    def resolved(known: Column) -> Column:
+        def person(m: Column) -> Column:
+            same = lambda who: (surname(who) == surname(m["who"])) & ((m["kind"] == "person") | who.startswith(m["kind"]))
+            named = F.when(m["kind"].isin(*PEOPLE) & m["who"].rlike(r"^\S+ \S+$"), F.get(F.filter(known["full"], same), F.lit(0)))
+            who = F.coalesce(named, m["who"])
+            return F.struct(m["text"].alias("text"), F.substring_index(who, " ", 1).alias("kind"), who.alias("who"))
 
-    def person(m: Column) -> Column:
-        same = lambda who: (surname(who) == surname(m["who"])) & ((m["kind"] == "person") | who.startswith(m["kind"]))
-        named = F.when(m["kind"].isin(*PEOPLE) & m["who"].rlike(r"^\S+ \S+$"), F.get(F.filter(full, same), F.lit(0)))
-        who = F.coalesce(named, m["who"])
-        return F.struct(m["text"].alias("text"), F.substring_index(who, " ", 1).alias("kind"), who.alias("who"))
+        return F.transform(known["found"], person)
 
-    return F.transform(found, person)
+    full = F.array_distinct(F.filter(F.transform(found, lambda m: m["who"]), lambda who: who.rlike(r"^(?:woman|man|person) \S+ \S")))
+    return _bound(F.struct(found.alias("found"), full.alias("full")), resolved)
 
 
 def _draw(digest: Column, position: Column | int, choices: int) -> Column:
@@ -187,17 +203,25 @@ def _name(text: Column, digest: Column, gender: str, attempt: Column) -> Column:
 
 def surrogate(mention: Column, key: str, attempt: Column) -> Column:
     """The replacement of a mention (text, kind, who) in its own form; `attempt` above 0 draws another one."""
-    entity, kind = mention["text"], mention["kind"]
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), attempt.cast("string"), mention["who"]), 512)
+    text = mention["text"]
+    known = F.struct(
+        text.alias("text"), mention["kind"].alias("kind"), attempt.alias("attempt"), digest.alias("digest"),
+        _country(text).alias("country"), _digits(text).alias("digits"),
+    )
+    return _bound(known, _drawn)
+
+
+def _drawn(known: Column) -> Column:
+    entity, kind, attempt, digest, country, digits = (known[c] for c in ("text", "kind", "attempt", "digest", "country", "digits"))
     domain = F.regexp_extract(entity, r"(\.[A-Za-z]+)$", 1)
-    country, digits = _country(entity), _digits(entity)
-    rest = lambda start, end: F.substring(entity, F.length(start) + 1, F.length(entity) - F.length(start) - F.length(end))
-    none = F.lit("")
+    mailbox = F.substring(entity, F.lit(1), F.length(entity) - F.length(domain))
+    # Short addresses have few others of their form, so later attempts are longer.
+    longer = F.substring(F.translate(digest, "0123456789", "ghijklmnop"), F.lit(1), attempt)
     octets = F.array_join(F.transform(F.split(entity, r"\."), lambda c, i: (_draw(digest, i, 254) + 1).cast("string")), ".")
     forms = {
-        # Short addresses have few others of their form, so later attempts are longer.
-        "email": F.concat(F.substring(F.translate(digest, "0123456789", "ghijklmnop"), F.lit(1), F.greatest(attempt - 2, F.lit(0))), _same_form(rest(none, domain), digest), domain),
-        "secret": F.when(entity.startswith("AKIA"), F.concat(F.lit("AKIA"), _same_form(rest(F.lit("AKIA"), none), digest))).otherwise(_same_form(entity, digest, "abcdef")),
+        "email": F.concat(longer, _same_form(mailbox, digest), domain),
+        "secret": F.when(entity.startswith("AKIA"), F.concat(F.lit("AKIA"), _same_form(F.substring(entity, 5, 64), digest))).otherwise(_same_form(entity, digest, "abcdef")),
         "address": octets,
         "phone": _with_digits(entity, F.concat(country, _same_form(F.substring(digits, F.length(country) + 1, F.length(digits)), digest))),
         "card": _with_digits(entity, _card(digits, digest)),
@@ -236,10 +260,10 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
     others = [c for c in base.columns if c != "text"]
     row, pieces, found, attempts = (free_name(base, c) for c in ("_row", "_pieces", "_found", "_attempts"))
     rows = base.select(*[F.col(f"`{c}`") for c in others], searched(F.col("text")).alias(pieces))
+    rows = rows.withColumn(found, F.when(F.size(pieces) > 1, with_full_names(mentions(F.col(pieces)))))
     # The row numbers are written with the rows, so they do not change when a task runs again.
     rows = saved(rows.withColumn(row, F.monotonically_increasing_id()), "searched-texts")
-    rows = rows.withColumn(found, F.when(F.size(pieces) > 1, with_full_names(mentions(F.col(pieces)))))
-    each = saved(rows.where(F.size(pieces) > 1).select(F.col(row).alias("row"), F.explode(found).alias("m")).select("row", "m.*"), "mentions")
+    each = rows.select(F.col(row).alias("row"), F.explode(found).alias("m")).select("row", "m.*")
     # Redrawn entities are rare; only the rows that mention one look up its attempt.
     tried = each.select("row", "who").distinct().join(redrawn(each, key), "who").groupBy("row")
     tried = saved(tried.agg(F.map_from_entries(F.collect_list(F.struct("who", "attempt"))).alias(attempts)), "surrogate-rows")
