@@ -200,4 +200,4 @@ def keep_one_of_each_group(documents: DataFrame, shingle: int = 4, radius: int =
     """
     kept = near_duplicates(documents, shingle, radius).where("doc_id = component_id").select("doc_id").distinct()
     chosen = documents.join(kept, "doc_id").dropDuplicates(["doc_id"])
-    return chosen.unionByName(documents.where("doc_id IS NULL")).select(documents.columns)
+    return chosen.unionByName(documents.where("doc_id IS NULL")).select([F.col(f"`{c}`") for c in documents.columns])
