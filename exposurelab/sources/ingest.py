@@ -82,7 +82,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str, batch_id
         new = new.persist()
         n = new.count()
         if n:
-            new.write.mode("append").partitionBy(DAY).parquet(table_path)
+            # One file per day and batch: later merges open every file of the days they touch.
+            new.repartition(DAY).write.mode("append").partitionBy(DAY).parquet(table_path)
         new.unpersist()
         if quarantine_path:
             quarantined_events(batch).write.mode("append").parquet(quarantine_path)
@@ -96,15 +97,31 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str, batch_id
 def arrival_batches(spark: SparkSession, events_path: str, batch_rows: int) -> list[tuple[str, DataFrame]]:
     """Split a stored log into batches of consecutive rows in arrival (file) order.
 
-    Batch ids are (file, block of `batch_rows` rows); only these ids reach the driver.
+    Files are cut into blocks of `batch_rows` rows, and small blocks that follow each other share a
+    batch up to that size. Ids name a batch's first and last block; only block sizes reach the driver.
     """
     df = spark.read.schema(SCHEMAS["metric_events"]).parquet(events_path).select(
         *EVENT_COLUMNS,
         F.col("_metadata.file_name").alias("_file"),
         F.floor(F.col("_metadata.row_index") / F.lit(batch_rows)).alias("_block"),
     )
-    ids = sorted((r["_file"], r["_block"]) for r in df.select("_file", "_block").distinct().collect())
-    return [
-        (f"{os.path.splitext(f)[0]}-{b:08d}", df.where((F.col("_file") == f) & (F.col("_block") == b)).select(*EVENT_COLUMNS))
-        for f, b in ids
-    ]
+    batches, held = [], 0
+    for file, block, size in sorted(tuple(r) for r in df.groupBy("_file", "_block").count().collect()):
+        if batches and held + size <= batch_rows:
+            batches[-1].append((file, block))
+            held += size
+        else:
+            batches.append([(file, block)])
+            held = size
+    return [(_batch_id(blocks), df.where(_within(blocks[0], blocks[-1])).select(*EVENT_COLUMNS)) for blocks in batches]
+
+
+def _batch_id(blocks: list[tuple[str, int]]) -> str:
+    names = [f"{os.path.splitext(file)[0]}-{block:08d}" for file, block in blocks]
+    return names[0] if len(names) == 1 else f"{names[0]}--{names[-1]}"
+
+
+def _within(first: tuple[str, int], last: tuple[str, int]) -> F.Column:
+    """Rows from one block to another; the plain test on file names spares reading the other files."""
+    place, of = F.struct("_file", "_block"), lambda block: F.struct(F.lit(block[0]).alias("_file"), F.lit(block[1]).cast("bigint").alias("_block"))
+    return F.col("_file").between(first[0], last[0]) & (place >= of(first)) & (place <= of(last))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from exposurelab.plans import jobs
+from exposurelab.sources import ingest
 from exposurelab.streaming.pipeline import StudyStream
 from tests.conftest import data_dir, spark_rows
 
@@ -79,3 +82,23 @@ def test_replayed_batch_adds_nothing(spark, streamed, split_log):
     s.process(batch, 0)
     s.process(batch, 10_000)
     assert s.clean_events().count() == before
+
+
+def test_a_backlog_of_small_files_costs_few_batches_and_files(spark, tmp_path):
+    # Invented events: two of each id, spread over six files and two days.
+    ids = [k // 2 for k in range(600)]
+    rows = [(i, "view", f"g{i % 5}", dt.datetime(2020, 6, 1 + i % 2, 12), "v", None, True) for i in ids]
+    columns = dict(zip(("event_id", "kind", "guid", "ts", "visitor_id", "user_id", "coi_shown"), zip(*rows)))
+    table = pa.table({**columns, "user_id": pa.array(columns["user_id"], pa.string()), "ts": pa.array(columns["ts"], pa.timestamp("us", "UTC"))})
+    log = tmp_path / "metric_events.parquet"
+    log.mkdir()
+    for k in range(6):
+        pq.write_table(table.slice(100 * k - 5 * (k > 0), 100 + 5 * (k > 0)), log / f"part-{k}.parquet")
+    for t in TABLES:
+        os.symlink(os.path.join(data_dir("odd"), f"{t}.parquet"), tmp_path / f"{t}.parquet")
+
+    assert jobs.streaming_event_dedup(spark, str(tmp_path), root=str(tmp_path / "stream")).count() == 300
+    assert len([f for f in os.listdir(tmp_path / "stream" / "_commits") if f.endswith(".json") and not f.startswith(".")]) == 1
+    assert jobs.incremental_event_ingest(spark, str(tmp_path), table_dir=str(tmp_path / "clean")).count() == 300
+    assert [len(list(day.glob("*.parquet"))) for day in (tmp_path / "clean").glob("event_day=*")] == [1, 1]
+    assert len(ingest.arrival_batches(spark, str(log), 250)) == 3
