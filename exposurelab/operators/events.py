@@ -10,6 +10,8 @@ from exposurelab.functions.time import lit_ts, plus_days, to_second, whole_secon
 
 EVENT_COLUMNS = ("event_id", "kind", "guid", "ts", "visitor_id", "user_id", "coi_shown")
 KINDS = ("view", "download")
+# Parts of one item's events that can meet its window in different tasks.
+ITEM_SLICES = 16
 
 
 def is_valid_event() -> F.Column:
@@ -21,6 +23,15 @@ def invalid_reason() -> F.Column:
     return F.when(F.col("guid").isNull(), F.lit("no_item")).when(~F.col("kind").isin(*KINDS), F.lit("bad_kind"))
 
 
+def without_copies(events: DataFrame) -> DataFrame:
+    """One row per event_id.
+
+    Rows are dealt out by event_id first. Copies are rare, so looking for them within each task
+    before that would hold nearly all of its rows in memory and drop hardly any.
+    """
+    return events.repartition("event_id").dropDuplicates(["event_id"])
+
+
 def clean_events(events: DataFrame) -> DataFrame:
     """Valid events, one row per event_id (redelivered copies are identical, any one is kept)."""
     return events.where(is_valid_event()).dropDuplicates(["event_id"]).select(*EVENT_COLUMNS)
@@ -58,8 +69,7 @@ def events_in_windows(events: DataFrame, items: DataFrame, cfg: StudyConfig, ded
     """Events of enrolled items whose second lies in the item's window, with a `sec` column.
 
     `items` holds (guid, date_published); `windows` may pass a prepared window_side. The item side is broadcast when its size is proven
-    small, so the event log is never shuffled by item (where one hot item would land in one
-    task); beyond the bound the join shuffles and adaptive execution splits the hot partition.
+    small; beyond that the join shuffles by item and slice, so that a hot item never lands in one task.
     Deduplication of redelivered copies happens after the window filter, on far fewer rows.
     Callers that only take minimums or distinct values pass dedupe=False and skip that shuffle.
     """
@@ -70,9 +80,12 @@ def events_in_windows(events: DataFrame, items: DataFrame, cfg: StudyConfig, ded
     ev = events.where(F.col("guid").isNotNull() & (F.col("ts") >= lo) & (F.col("ts") < hi)).select(*cols)
     ev = ev.withColumn("sec", to_second(F.col("ts")))
     win = windows if windows is not None else window_side(items, cfg)
-    joined = ev.join(win, "guid", "inner").where((F.col("sec") >= F.col("win_start")) & (F.col("sec") < F.col("win_end")))
+    # One item can hold a tenth of all events, so each item's events are dealt out in slices.
+    ev = ev.withColumn("_slice", F.pmod(F.xxhash64("visitor_id", "ts"), F.lit(ITEM_SLICES)).cast("int"))
+    win = win.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(ITEM_SLICES - 1))))
+    joined = ev.join(win, ["guid", "_slice"], "inner").drop("_slice").where((F.col("sec") >= F.col("win_start")) & (F.col("sec") < F.col("win_end")))
     if dedupe:
-        joined = joined.dropDuplicates(["event_id"])
+        joined = without_copies(joined)
     return joined
 
 
