@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import threading
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from exposurelab.plans import jobs
 from exposurelab.sources import ingest
 from exposurelab.streaming.pipeline import StudyStream
+from exposurelab.streaming.store import EpochStore
 from tests.conftest import data_dir, spark_rows
 
 TABLES = ("preprint", "preprint_log", "preprint_contributor", "guid_registry", "preprint_provider")
@@ -102,3 +104,18 @@ def test_a_backlog_of_small_files_costs_few_batches_and_files(spark, tmp_path):
     assert jobs.incremental_event_ingest(spark, str(tmp_path), table_dir=str(tmp_path / "clean")).count() == 300
     assert [len(list(day.glob("*.parquet"))) for day in (tmp_path / "clean").glob("event_day=*")] == [1, 1]
     assert len(ingest.arrival_batches(spark, str(log), 250)) == 3
+
+
+def test_partials_of_a_batch_are_written_side_by_side(spark, split_log, monkeypatch):
+    folder, _ = split_log
+    stream, inner = StudyStream(spark, folder, tempfile.mkdtemp(prefix="stream-store-")), EpochStore.path
+    together = threading.Barrier(5, timeout=60)
+
+    def path(store, name, attempt):
+        if name != "events":
+            together.wait()
+        return inner(store, name, attempt)
+
+    monkeypatch.setattr(EpochStore, "path", path)
+    stream.process(spark.read.parquet(os.path.join(folder, "metric_events_00.parquet")), 0)
+    assert stream.store.is_committed(0)
